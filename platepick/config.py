@@ -55,14 +55,17 @@ class Settings:
     cluster_seed: int = 42
     cluster_restarts: int = 10
     cluster_max_iter: int = 300
-    # Lloyd iterations stop once no centre moves further than this (degrees).
-    cluster_tol: float = 1e-9
-    cluster_parallel_fits: int = 4
+    # Seeds are screened with this many Lloyd iterations each (run side by
+    # side); the seed with the lowest cost is then run to an exact fixed point.
+    cluster_screen_iter: int = 20
+    cluster_parallel_fits: int = 10
     # Vendor score forest.
     forest_trees: int = 30
     forest_max_depth: int = 15
     forest_feature_subset: str = "sqrt"
     forest_seed: int = 42
+    # Memory per pass for split statistics; more nodes per pass means fewer passes.
+    forest_max_memory_mb: int = 1024
     # The point at which every candidate vendor is scored.
     candidate_order_count: float = 1.0
     candidate_total_spent: float = 10.0

@@ -14,6 +14,7 @@ from platepick.config import INTERACTION_WEIGHTS, RATING_SCALE
 from platepick.functions.expressions import indicator, weighted_sum
 from platepick.operators.aggregates import match_count
 from platepick.operators.ranking import percentile_rank
+from platepick.session import checkpointed
 
 INTERACTION_COLUMNS = ("customer_id", "vendor_id", "order_count", "total_spent",
                        "favorite_count", "avg_rating", "interaction_score")
@@ -62,10 +63,10 @@ def vendor_scores(interactions: DataFrame) -> DataFrame:
     score (compared after rounding to six places); both are average-rank
     percentiles computed without a single-task window.
     """
-    per_vendor = interactions.groupBy("vendor_id").agg(
+    per_vendor = checkpointed(interactions.groupBy("vendor_id").agg(
         F.sum("order_count").cast("long").alias("order_count"),
         F.avg("interaction_score").alias("interaction_score"),
-        F.sum("total_spent").alias("total_spent"))
+        F.sum("total_spent").alias("total_spent")))
     ranked = percentile_rank(per_vendor, "order_count", "popularity_rank")
     ranked = percentile_rank(ranked, "interaction_score", "quality_score", digits=6)
     return ranked.select("vendor_id", "order_count", "interaction_score", "total_spent",
