@@ -51,18 +51,19 @@ def value_counts(df: DataFrame, value_col: str, by: Sequence[str] = (),
     """Rows per non-NULL value with its percentage.
 
     ``denominator`` is ``'non_null'`` (rows with a value) or ``'all'`` (all
-    rows of the group). Returns ``(*by, value, n, pct)``.
+    rows of the group). Returns ``(*by, value, n, pct)``. Counts include a
+    NULL group, so both denominators come from the counts themselves in one
+    scan; the window per group sees one row per distinct value.
     """
     by = list(by)
-    counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(*by, F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("n")))
-    whole = F.count(F.lit(1)) if denominator == "all" else F.count(value_col)
-    totals = df.groupBy(*by).agg(whole.alias("_whole"))
-    if by:
-        joined = counts.join(totals, by)
+    counts = df.groupBy(*by, F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*by)
+    if denominator == "all":
+        whole = F.sum("n").over(group)
     else:
-        joined = counts.withColumn("_whole", totals.select("_whole").scalar())
-    return joined.select(*by, "value", "n", percentage("n", "_whole", digits).alias("pct"))
+        whole = F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).over(group)
+    return counts.select(*by, "value", "n", whole.alias("_whole")).where(
+        F.col("value").isNotNull()).select(*by, "value", "n", percentage("n", "_whole", digits).alias("pct"))
 
 
 def top_values(df: DataFrame, value_col: str, k: int, count_name: str = "n",

@@ -13,7 +13,8 @@ here get the same exact answers with bounded work per task:
    offset; a window partitioned by bucket gives the running total inside it.
 
 Exact quantiles and percentile ranks first reduce a column to its distinct
-values with counts, so a value held by a third of all rows is one row there.
+values with counts, so a value held by a third of all rows is one row there;
+that table is checkpointed, so the source is scanned once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platepick.session import checkpointed
+
 MAX_BUCKETS = 4096
 
 
@@ -107,7 +110,9 @@ def value_counts_ranked(df: DataFrame, value: Column, by: Sequence[str] = (),
     by = list(by)
     vc = (df.select(*by, value.alias("_v")).where(F.col("_v").isNotNull())
           .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    return with_running_totals(vc, ["_v"], weight="_n", by=by, buckets=buckets)
+    # The distinct values are read three times (splitters, bucket totals,
+    # running counts); written once, the input is scanned and shuffled once.
+    return with_running_totals(checkpointed(vc), ["_v"], weight="_n", by=by, buckets=buckets)
 
 
 def exact_quantiles(df: DataFrame, value_col: str | Column, qs: Sequence[float],

@@ -52,8 +52,13 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def interaction_matrix(orders: DataFrame) -> DataFrame:
-    """The interaction table of all order rows (repeats count each time)."""
-    return score_pairs(pair_aggregates(orders)).select(*INTERACTION_COLUMNS)
+    """The interaction table of all order rows (repeats count each time).
+
+    The pair table is checkpointed first, so the orders are read and shuffled
+    once; the largest spend and the scores are then taken from the written
+    pairs.
+    """
+    return score_pairs(checkpointed(pair_aggregates(orders))).select(*INTERACTION_COLUMNS)
 
 
 def vendor_scores(interactions: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def test_location_bounds_reach_the_scan(spark, sf0001):
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
-    plan = _plan(JI.vendor_repeat_rate(spark, sf0001))
-    assert "ReadSchema: struct<order_id:bigint,customer_id:string,vendor_id:bigint>" in plan
+    plan = _plan(JR.popular_vendor_recommendations(spark, sf0001))
+    assert "ReadSchema: struct<order_id:bigint,vendor_id:bigint>" in plan
+    assert "ReadSchema: struct<customer_id:string,location_number:bigint>" in plan
 
 
 @pytest.mark.parametrize("job", [JI.interaction_matrix, JI.vendor_scores, JI.customer_order_stats,
