@@ -35,6 +35,39 @@ def group_mode(df: DataFrame, keys: Sequence[str], value_col: str, out_col: str,
     return best.select(*keys, out.alias(out_col))
 
 
+STATS = {
+    "count": F.count, "sum": F.sum, "mean": F.avg, "std": F.stddev_samp, "min": F.min,
+    "max": F.max,
+}
+
+
+def group_stats(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Grouped statistics from ``(output, function, column)`` triples.
+
+    Functions: ``count`` (non-NULL values), ``size`` (rows), ``sum``, ``mean``,
+    ``std`` (sample), ``min``, ``max``, ``nunique`` (distinct non-NULL). NULL
+    keys are dropped, as grouping in the original tables did.
+    """
+    keys = list(keys)
+    rows = df
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    aggs = []
+    for out, fn, column in spec:
+        if fn == "size":
+            aggs.append(F.count(F.lit(1)).alias(out))
+        elif fn == "nunique":
+            aggs.append(F.count_distinct(column).alias(out))
+        else:
+            aggs.append(STATS[fn](column).alias(out))
+    return rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
+
+
+def distinct_count(df: DataFrame, keys: Sequence[str], column: str, out_col: str = "distinct") -> DataFrame:
+    """Exact count of distinct non-NULL values per group (the distinct column joins the shuffle key)."""
+    return group_stats(df, keys, [(out_col, "nunique", column)])
+
+
 def match_count(c: str | Column, value: str = "Yes") -> Column:
     """Rows whose value equals ``value`` exactly (NULL does not match)."""
     c = F.col(c) if isinstance(c, str) else c

@@ -40,6 +40,11 @@ def enrich_left(df: DataFrame, features: DataFrame, on: Sequence[str] | str,
     return out
 
 
+def lookup_inner(df: DataFrame, dim: DataFrame, on: Sequence[str] | str) -> DataFrame:
+    """Keep rows whose key is in ``dim`` and attach its columns (inner equi-join)."""
+    return df.join(dim, on, "inner")
+
+
 def request_grid(customers: DataFrame, n: int, key: str = "customer_id",
                  out_col: str = "location_number") -> DataFrame:
     """Pair every customer row with location numbers ``0..n-1``."""

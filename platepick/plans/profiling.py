@@ -18,6 +18,7 @@ from platepick.functions.expressions import age_from_year, percentage, safe_divi
 from platepick.operators.aggregates import (group_size_distribution, group_size_stats,
                                             group_sizes, histogram, top_values, value_counts)
 from platepick.operators.ranking import exact_quantile_columns, exact_quantile_value, exact_quantiles
+from platepick.operators.cleaning import trim_upper_tail
 from platepick.operators.relational import key_overlap, union_tagged
 from platepick.plans.vendors import top_tag_strings
 
@@ -226,9 +227,8 @@ def orders_per_customer_histogram(orders: DataFrame, bins: int = 30) -> DataFram
 
 def order_value_histogram(orders: DataFrame, bins: int = 50, upper_quantile: float = 0.99) -> DataFrame:
     """Histogram of order values at or below their exact upper quantile."""
-    cut = exact_quantile_value(orders, "grand_total", upper_quantile)
-    kept = orders.where(F.col("grand_total") <= cut)
-    return histogram(kept, "grand_total", bins, "orders")
+    return histogram(trim_upper_tail(orders, "grand_total", upper_quantile), "grand_total", bins,
+                     "orders")
 
 
 def order_value_quantiles(orders: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99)) -> DataFrame:
