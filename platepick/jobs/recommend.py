@@ -9,7 +9,7 @@ from platepick.config import DEFAULT, Settings
 from platepick.jobs.common import output_path, table
 from platepick.plans import interactions as I
 from platepick.plans import recommend as R
-from platepick.sources.sinks import write_text_file
+from platepick.sources.sinks import read_feature_tables, write_text_file
 
 
 def _scores(spark: SparkSession, data_dir: str):
@@ -56,6 +56,39 @@ def submission_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.submission_lines(popular_vendor_recommendations(spark, data_dir))
 
 
+def _choose_vendor(orders: DataFrame | None, pairs: DataFrame, settings: Settings):
+    """Fit the forest on the pairs and return the winning vendor as a scalar column."""
+    scores = I.vendor_scores(pairs)
+    model = R.fit_score_model(R.score_training_set(pairs, scores), settings)
+    if model is None:
+        if orders is None:
+            return R.best_vendor(scores.select("vendor_id", F.col("order_count").cast("double")
+                                               .alias("s")), "s")
+        return R.most_ordered_vendor(orders).select("vendor_id").scalar()
+    predicted = model.predict(R.candidate_features(scores, settings))
+    return R.best_vendor(predicted, "predicted_score")
+
+
+def recommend_from_features(spark: SparkSession, features_dir: str, output_dir: str | None = None,
+                            data_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Recommend from the written feature tables, as a separate step after preprocessing.
+
+    Reads the interaction table (and the test customer table) from
+    ``features_dir``. Requests are the raw test locations of ``data_dir`` when
+    given, else every test customer row with location numbers 0..6.
+    """
+    features = read_feature_tables(spark, features_dir,
+                                   names=("interaction_matrix", "test_customer_features"))
+    if data_dir is not None:
+        requests = R.resolve_requests(table(spark, data_dir, "test_locations"))
+    else:
+        requests = R.fallback_request_grid(features["test_customer_features"], settings)
+    winner = _choose_vendor(None, features["interaction_matrix"], settings)
+    recs = R.assign_vendor(requests, winner)
+    write_text_file(R.submission_lines(recs), output_path(spark, output_dir, "submission"))
+    return recs
+
+
 def recommend_vendors(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                       settings: Settings = DEFAULT, use_test_locations: bool = True) -> DataFrame:
     """End to end: learn the vendor score, pick the best vendor, write the submission.
@@ -70,14 +103,7 @@ def recommend_vendors(spark: SparkSession, data_dir: str, output_dir: str | None
         requests = R.resolve_requests(table(spark, data_dir, "test_locations"))
     else:
         requests = R.distinct_customer_grid(customers, settings)
-    pairs = I.interaction_matrix(orders).persist()
-    scores = I.vendor_scores(pairs)
-    model = R.fit_score_model(R.score_training_set(pairs, scores), settings)
-    if model is None:
-        winner = R.most_ordered_vendor(orders).select("vendor_id").scalar()
-    else:
-        predicted = model.predict(R.candidate_features(scores, settings))
-        winner = R.best_vendor(predicted, "predicted_score")
+    winner = _choose_vendor(orders, I.interaction_matrix(orders), settings)
     recs = R.assign_vendor(requests, winner)
     write_text_file(R.submission_lines(recs), output_path(spark, output_dir, "submission"))
     return recs

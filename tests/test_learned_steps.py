@@ -63,22 +63,15 @@ def forest(spark, sf0001):
     return model, training, R.candidate_features(scores)
 
 
-def test_forest_size_and_fit(forest):
+def test_forest_size_and_fit(spark, forest):
     model, training, _ = forest
     assert model.num_trees == 30 and model.max_depth <= 15
-    frame = model.model.transform(
-        model.model.stages[0].getOrDefault("outputCol") and
-        _spark_frame(training, model)).toPandas()
+    frame = model.model.transform(spark.createDataFrame(training)).toPandas()
     mse = float(((frame["prediction"] - frame["label"]) ** 2).mean())
     baseline = float(((training["label"] - training["label"].mean()) ** 2).mean())
     assert training["label"].nunique() > 1 and mse < baseline
 
 
-def _spark_frame(pdf, model):
-    from pyspark.sql import SparkSession
-    return SparkSession.getActiveSession().createDataFrame(pdf)
-
-
 def test_predictions_within_label_range(forest):
     model, training, candidates = forest
     preds = model.predict(candidates).toPandas()
@@ -113,3 +106,34 @@ def test_feature_tables_have_forty_scaled_features(spark, sf0001, tmp_path):
     train = spark.read.parquet(os.path.join(str(tmp_path), "features", "train_customer_features"))
     stats = train.agg(F.avg("age_clean").alias("m"), F.stddev_pop("age_clean").alias("s")).first()
     assert abs(stats["m"]) < 1e-9 and abs(stats["s"] - 1) < 1e-9
+
+
+def test_recommending_from_written_features_matches(spark, sf0001, tmp_path):
+    JF.preprocess_feature_tables(spark, sf0001, output_dir=str(tmp_path))
+    from_features = JR.recommend_from_features(spark, str(tmp_path / "features"),
+                                               output_dir=str(tmp_path / "a"), data_dir=sf0001)
+    direct = JR.recommend_vendors(spark, sf0001, output_dir=str(tmp_path / "b"))
+    assert sorted(from_features.collect()) == sorted(direct.collect())
+    grid = JR.recommend_from_features(spark, str(tmp_path / "features"), output_dir=str(tmp_path / "c"))
+    customers = tables(spark, sf0001, "test_customers")["test_customers"].count()
+    assert grid.count() == 7 * customers
+
+
+def test_cluster_demand_accounts_for_every_order(spark, sf0001):
+    demand = JF.cluster_demand(spark, sf0001).toPandas()
+    orders = tables(spark, sf0001, "delivery_orders")["delivery_orders"].count()
+    assert int(demand["orders"].sum()) == orders
+    areas = demand[demand["area"] >= 0]
+    assert areas["centre_latitude"].notna().all()
+    assert demand[demand["area"] == -1]["centre_latitude"].isna().all()
+
+
+def test_customer_location_features_agree_with_clusters(spark, clustered):
+    n, pdf, areas = clustered
+    rows = spark.createDataFrame(pdf.assign(location_type_clean="Home"))
+    feats = L.customer_location_features(rows).toPandas()
+    sizes = pdf.groupby(["dataset", "customer_id"]).size()
+    got = feats.set_index(["dataset", "customer_id"])["num_locations"]
+    assert (got.sort_index() == sizes.sort_index()).all()
+    assert feats["primary_cluster"].between(0, areas.k - 1).all()
+    assert (feats["pct_home"] == 1.0).all()
