@@ -63,3 +63,37 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_no_python_evaluation_in_plans(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_feature_tables_round_trip_as_csv(spark, sf0001, tmp_path):
+    from platepick.plans import interactions as I
+    from platepick.sources.sinks import read_feature_tables, write_feature_tables
+    pairs = I.interaction_matrix(read_table(spark, sf0001, "delivery_orders"))
+    write_feature_tables({"interaction_matrix": pairs}, str(tmp_path), fmt="csv")
+    back = read_feature_tables(spark, str(tmp_path), fmt="csv", names=("interaction_matrix",))
+    got = back["interaction_matrix"].select("customer_id", "vendor_id", "order_count").collect()
+    want = pairs.select("customer_id", "vendor_id", "order_count").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_csv_inputs_read_like_parquet(spark, sf0001, tmp_path):
+    from platepick.sources.tables import load_inputs
+    src = read_table(spark, sf0001, "merchants")
+    src.coalesce(1).write.option("header", True).csv(str(tmp_path / "merchants.csv"))
+    back = load_inputs(spark, str(tmp_path), ["merchants"], fmt="csv")["merchants"]
+    assert back.count() == src.count()
+    assert dict(back.dtypes)["vendor_rating"] == "double" and dict(back.dtypes)["id"] == "bigint"
+    left = {r["id"]: r["vendor_tag_name"] for r in back.collect()}
+    right = {r["id"]: r["vendor_tag_name"] for r in src.collect()}
+    assert left == right
+
+
+def test_profiling_skips_reports_without_optional_columns(spark, sf0001):
+    from platepick.jobs.common import tables
+    from platepick.plans.profiling import explore
+    t = dict(tables(spark, sf0001, *INPUT_TABLES))
+    t["train_customers"] = t["train_customers"].drop("language")
+    t["merchants"] = t["merchants"].drop("vendor_tag_name")
+    reports = explore(t)
+    assert "customer_distributions" not in reports and "top_tag_strings" not in reports
+    assert "vendor_summary" in reports and "order_summary" in reports
