@@ -159,3 +159,7 @@ def vendor_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_rank_within_category(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir, "merchants", "delivery_orders")
     return A.vendor_rank_within_category(t["merchants"], t["delivery_orders"])
+
+
+def vendor_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.vendor_delivery_times(table(spark, data_dir, "delivery_orders"))

@@ -15,7 +15,10 @@ def build_session(master: str | None = None, app_name: str = "platepick",
 
     UTC session time, adaptive execution (partition coalescing and skew-join
     splitting) and Arrow transfer for the few pandas steps. On a cluster leave
-    ``master`` unset and size ``shuffle_partitions`` to the data.
+    ``master`` unset, set ``spark.checkpoint.dir`` to a shared folder, and size
+    ``shuffle_partitions`` to the data (about one per 128-256 MB of the largest
+    shuffle; adaptive execution coalesces small ones). The distributed ranking
+    uses one range bucket per shuffle partition.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "platepick",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         # Checkpoint files of DataFrames no longer referenced are removed.
