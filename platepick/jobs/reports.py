@@ -163,3 +163,7 @@ def vendor_rank_within_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def vendor_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.vendor_delivery_times(table(spark, data_dir, "delivery_orders"))
+
+
+def promo_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.promo_code_usage(table(spark, data_dir, "delivery_orders"))
