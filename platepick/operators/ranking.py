@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 from platepick.session import checkpointed
 
 MAX_BUCKETS = 4096
+# Groups with more rows than this are split into range buckets; smaller groups
+# are ordered inside one window partition, which holds them comfortably.
+SPLIT_ABOVE_ROWS = 1_000_000
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -60,7 +63,8 @@ def order_key(df: DataFrame, column: str) -> Column:
 
 def with_running_totals(df: DataFrame, order_cols: Sequence[str], weight: str | None = None,
                         by: Sequence[str] = (), buckets: int | None = None,
-                        before_col: str = "_before", total_col: str = "_total") -> DataFrame:
+                        before_col: str = "_before", total_col: str = "_total",
+                        split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Add the summed weight of the rows ordered strictly before each row.
 
     ``before_col`` is the sum of ``weight`` (1 per row when ``None``) over the
@@ -68,6 +72,10 @@ def with_running_totals(df: DataFrame, order_cols: Sequence[str], weight: str |
     ``total_col`` is the group's total weight. Rows equal in every order column
     get distinct, arbitrary positions among themselves. NULL ordering values
     are not allowed in the first order column; filter them first.
+
+    With ``by`` groups, only groups of more than ``split_above`` rows get a
+    quantile sketch and range buckets; the others form one bucket each, so
+    many small groups cost no sketches.
     """
     by = list(by)
     n_buckets = buckets or default_buckets(df)
@@ -76,14 +84,17 @@ def with_running_totals(df: DataFrame, order_cols: Sequence[str], weight: str |
     if n_buckets > 1:
         fractions = [i / n_buckets for i in range(1, n_buckets)]
         accuracy = max(10000, 20 * n_buckets)
-        splits = keyed.groupBy(*by).agg(
-            F.percentile_approx("_key", fractions, accuracy).alias("_splits"))
         if by:
-            keyed = keyed.join(splits, by)
+            sizes = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+            large = sizes.where(F.col("_rows") > F.lit(split_above)).select(*by)
+            splits = keyed.join(large, by, "left_semi").groupBy(*by).agg(
+                F.percentile_approx("_key", fractions, accuracy).alias("_splits"))
+            keyed = keyed.join(splits, by, "left")
         else:
+            splits = keyed.agg(F.percentile_approx("_key", fractions, accuracy).alias("_splits"))
             keyed = keyed.withColumn("_splits", splits.select("_splits").scalar())
-        keyed = keyed.withColumn(
-            "_bucket", F.size(F.filter("_splits", lambda s: s < F.col("_key")))).drop("_splits")
+        keyed = keyed.withColumn("_bucket", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
+            F.size(F.filter("_splits", lambda s: s < F.col("_key"))))).drop("_splits")
     else:
         keyed = keyed.withColumn("_bucket", F.lit(0))
 
@@ -105,18 +116,20 @@ def with_running_totals(df: DataFrame, order_cols: Sequence[str], weight: str |
 
 
 def value_counts_ranked(df: DataFrame, value: Column, by: Sequence[str] = (),
-                        buckets: int | None = None) -> DataFrame:
+                        buckets: int | None = None, split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Distinct non-NULL values with their count ``_n``, rows below ``_before`` and ``_total``."""
     by = list(by)
     vc = (df.select(*by, value.alias("_v")).where(F.col("_v").isNotNull())
           .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
     # The distinct values are read three times (splitters, bucket totals,
     # running counts); written once, the input is scanned and shuffled once.
-    return with_running_totals(checkpointed(vc), ["_v"], weight="_n", by=by, buckets=buckets)
+    return with_running_totals(checkpointed(vc), ["_v"], weight="_n", by=by, buckets=buckets,
+                               split_above=split_above)
 
 
 def exact_quantiles(df: DataFrame, value_col: str | Column, qs: Sequence[float],
-                    by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+                    by: Sequence[str] = (), buckets: int | None = None,
+                    split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Exact, linearly interpolated quantiles of the non-NULL values.
 
     Returns one row per group and ``q`` with columns ``(*by, q, value)``. With
@@ -126,7 +139,7 @@ def exact_quantiles(df: DataFrame, value_col: str | Column, qs: Sequence[float],
     """
     by = list(by)
     value = (F.col(value_col) if isinstance(value_col, str) else value_col).cast("double")
-    ranked = value_counts_ranked(df, value, by, buckets)
+    ranked = value_counts_ranked(df, value, by, buckets, split_above)
     before, count, total = F.col("_before"), F.col("_n"), F.col("_total")
     targets = []
     for q in qs:
@@ -165,7 +178,8 @@ def exact_quantile_value(df: DataFrame, value_col: str | Column, q: float,
 
 
 def percentile_rank(df: DataFrame, value_col: str | Column, out_col: str, by: Sequence[str] = (),
-                    digits: int | None = None, buckets: int | None = None) -> DataFrame:
+                    digits: int | None = None, buckets: int | None = None,
+                    split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Average-rank percentile of a column, as pandas ``rank(pct=True)``.
 
     ``(rows with a smaller value + (rows with an equal value + 1) / 2) / rows``
@@ -177,7 +191,7 @@ def percentile_rank(df: DataFrame, value_col: str | Column, out_col: str, by: Se
     value = (F.col(value_col) if isinstance(value_col, str) else value_col)
     if digits is not None:
         value = F.round(value.cast("double"), digits)
-    ranked = value_counts_ranked(df, value, by, buckets)
+    ranked = value_counts_ranked(df, value, by, buckets, split_above)
     ranks = ranked.select(*by, "_v", ((F.col("_before") + (F.col("_n") + 1) / 2.0)
                                       / F.col("_total")).alias(out_col))
     return (df.withColumn("_v", value).join(ranks, [*by, "_v"], "left").drop("_v"))

@@ -68,7 +68,8 @@ def test_quantiles_and_ranks_match_pandas(spark, values, buckets):
     pdf = pd.DataFrame({"g": [i % 2 for i in range(len(values))], "v": [float(v) for v in values]})
     df = spark.createDataFrame(pdf)
     qs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = R.exact_quantiles(df, "v", qs, by=["g"], buckets=buckets).toPandas()
+    # split_above=0 splits every group, so the range buckets are exercised too.
+    got = R.exact_quantiles(df, "v", qs, by=["g"], buckets=buckets, split_above=0).toPandas()
     for (g, q), value in got.set_index(["g", "q"])["value"].items():
         assert value == pytest.approx(np.quantile(pdf[pdf.g == g].v, q))
     ranks = R.percentile_rank(df, "v", "r", buckets=buckets).toPandas().sort_values("v")
@@ -78,6 +79,16 @@ def test_quantiles_and_ranks_match_pandas(spark, values, buckets):
     assert (pos.sort_values("position")["v"].diff().dropna() >= 0).all()
 
 
+def test_grouped_ranks_with_and_without_splitting(spark):
+    pdf = pd.DataFrame({"g": [0] * 40 + [1] * 3, "v": [float(i % 7) for i in range(40)] + [5.0, 1.0, 5.0]})
+    df = spark.createDataFrame(pdf)
+    expect = pdf.groupby("g")["v"].rank(pct=True).to_numpy()
+    for split_above in (0, 10, 10**6):
+        got = R.percentile_rank(df, "v", "r", by=["g"], buckets=4, split_above=split_above).toPandas()
+        merged = pdf.assign(e=expect).merge(got.drop_duplicates(), on=["g", "v"])
+        assert np.allclose(merged["r"], merged["e"])
+
+
 def test_histogram_counts_sum_to_rows(spark):
     rng = np.random.default_rng(3)
     vals = rng.exponential(10, 500)
