@@ -128,23 +128,29 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
                        F.row_number().over(w).cast("int").alias("rank_in_table"))
 
 
-def customer_distributions(customers: DataFrame) -> DataFrame:
-    """Gender, status and verified frequencies and the top 10 languages, in long form."""
-    total = customers.select(F.count(F.lit(1))).scalar()
-
-    def counted(attr: str, col: Column, top: int | None = None) -> DataFrame:
-        base = customers.select(col.alias("value")).where(F.col("value").isNotNull())
-        if top is None:
-            counts = base.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-        else:
-            counts = top_values(base, "value", top).drop("rank")
-        return counts.select(F.lit(attr).alias("attribute"), "value", F.col("n").cast("long"),
-                             percentage("n", total).alias("pct"))
-    return _union_all([
-        counted("gender", F.col("gender")),
-        counted("status", F.col("status").cast("string")),
-        counted("verified", F.col("verified").cast("string")),
-        counted("language", F.col("language"), top=10)])
+def customer_distributions(customers: DataFrame, top_languages: int = 10) -> DataFrame:
+    """Gender, status and verified frequencies and the top languages, in long form.
+
+    One pass: the four attributes are unpivoted to ``(attribute, value)`` and
+    counted together. Every attribute covers every row once (NULL included),
+    so its counts also give the row total each percentage divides by.
+    """
+    long = customers.select(F.explode(F.array(
+        F.struct(F.lit("gender").alias("attribute"), F.col("gender").alias("value")),
+        F.struct(F.lit("status").alias("attribute"), F.col("status").cast("string").alias("value")),
+        F.struct(F.lit("verified").alias("attribute"), F.col("verified").cast("string").alias("value")),
+        F.struct(F.lit("language").alias("attribute"), F.col("language").alias("value")),
+    )).alias("p")).select("p.attribute", "p.value")
+    counts = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Windows per attribute see one row per distinct value of a categorical column.
+    total = F.sum("n").over(Window.partitionBy("attribute"))
+    order = F.row_number().over(Window.partitionBy("attribute", F.col("value").isNull())
+                                .orderBy(F.desc("n"), F.asc("value")))
+    ranked = counts.select("attribute", "value", "n", total.alias("_rows"), order.alias("_pos"))
+    kept = ranked.where(F.col("value").isNotNull() & (
+        (F.col("attribute") != "language") | (F.col("_pos") <= top_languages)))
+    return kept.select("attribute", "value", F.col("n").cast("long"),
+                       percentage("n", "_rows").alias("pct"))
 
 
 def age_summary(customers: DataFrame, as_of_year: int) -> DataFrame:
