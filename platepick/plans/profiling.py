@@ -21,6 +21,7 @@ from platepick.operators.ranking import exact_quantile_columns, exact_quantile_v
 from platepick.operators.cleaning import trim_upper_tail
 from platepick.operators.relational import key_overlap, union_tagged
 from platepick.plans.vendors import top_tag_strings
+from platepick.session import checkpointed
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -188,7 +189,8 @@ def location_type_counts(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def order_summary(orders: DataFrame) -> DataFrame:
     """Rows, distinct customers and vendors, orders per customer and order value figures."""
-    per_customer = group_sizes(orders, "customer_id")
+    # Rows per customer feed both the mean/max and the median: written once.
+    per_customer = checkpointed(group_sizes(orders, "customer_id"))
     pc = per_customer.agg(F.avg("size").alias("m"), F.max("size").alias("x"))
     pc_packed = pc.select(F.struct("m", "x").alias("p")).select("p").scalar()
     median_orders = exact_quantile_value(per_customer, "size", 0.5)
