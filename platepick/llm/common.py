@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from platepick.session import scratch_path
 
+#: Rows worked on at a time, so that a worker holds little beside the batch it was sent.
+BATCH_ROWS = 500
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -27,7 +30,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow batch of ``df``.
+    """Apply ``function`` to the rows of ``df``, in Arrow batches of at most ``BATCH_ROWS``.
 
     It gets one record batch and returns the output columns in schema order,
     as Arrow arrays, numpy arrays or lists. Rows stay in their partition.
@@ -39,8 +42,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence], s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield record_batch(function(batch), target)
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                yield record_batch(function(batch.slice(at, BATCH_ROWS)), target)
 
     return df.mapInArrow(run, schema)
 
