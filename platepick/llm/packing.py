@@ -29,7 +29,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from platepick.llm.common import map_batches, written
 from platepick.llm.tokens import ID, default_tokenizer_path, piece_ids
@@ -180,12 +179,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece a place in sequences of ``capacity`` tokens, as few as can be found.
 
     ``pieces`` needs ``length``, from 1 to ``capacity``, and no columns named
-    ``part``, ``ordinal``, ``sequence_id`` or ``offset``; all its columns and rows are kept.
+    ``place``, ``sequence_id`` or ``offset``; all its columns and rows are kept.
     Adds ``sequence_id`` and ``offset``: each sequence's pieces follow each
     other without gaps from offset 0.
     """
-    def with_numbers(*names: str) -> StructType:
-        return StructType([*pieces.schema.fields, *(StructField(name, LongType()) for name in names)])
+    placed = written(pieces.withColumn("place", F.monotonically_increasing_id()), "pieces")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
@@ -196,24 +194,23 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             ordinals[order] = np.arange(len(lengths)) - np.searchsorted(lengths[order], lengths[order])
             ordinals += seen[lengths]
             seen += np.bincount(lengths, minlength=capacity + 1)
-            yield (batch.append_column("part", pa.array(np.full(len(lengths), part, np.int64)))
-                   .append_column("ordinal", pa.array(ordinals)))
+            yield pa.RecordBatch.from_arrays([batch["place"], batch["length"], pa.array(np.full(len(lengths), part)), pa.array(ordinals)],
+                                             ["place", "length", "part", "ordinal"])
 
-    placed = written(pieces.mapInArrow(numbered, with_numbers("part", "ordinal")), "numbered-pieces")
-    counts = written(placed.groupBy("part", "length").count(), "piece-counts")
+    numbers = written(placed.select("place", F.col("length").cast("bigint"))
+                      .mapInArrow(numbered, "place bigint, length bigint, part bigint, ordinal bigint"), "piece-numbers")
+    counts = written(numbers.groupBy("part", "length").count(), "piece-counts")
     histogram = {row.length: row.pieces for row in counts.groupBy("length").agg(F.sum("count").alias("pieces")).collect()}
     runs = pieces.sparkSession.sparkContext.broadcast(plan_runs(histogram, capacity))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    ranked = placed.join(bases, ["part", "length"]).select(
-        *(F.col(f"`{name}`") for name in pieces.columns), (F.col("base") + F.col("ordinal")).alias("rank"))
+    ranked = numbers.join(bases, ["part", "length"]).select("place", "length", (F.col("base") + F.col("ordinal")).alias("rank"))
 
-    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def located(batch: pa.RecordBatch) -> list:
+        rank, length = batch["rank"].to_numpy(), batch["length"].to_numpy()
         keys = runs.value[:, 0] << 48 | runs.value[:, 1]
-        for batch in batches:
-            rank = batch["rank"].to_numpy()
-            run = runs.value[np.searchsorted(keys, batch["length"].to_numpy() << 48 | rank, side="right") - 1]
-            yield (batch.drop_columns(["rank"]).append_column("sequence_id", pa.array(run[:, 2] + rank - run[:, 1]))
-                   .append_column("offset", pa.array(run[:, 3])))
+        run = runs.value[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
+        return [batch["place"], run[:, 2] + rank - run[:, 1], run[:, 3]]
 
-    return ranked.mapInArrow(located, with_numbers("sequence_id", "offset"))
+    places = written(map_batches(ranked, located, "place bigint, sequence_id bigint, offset bigint"), "piece-places")
+    return placed.join(places, "place").drop("place")
