@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from itertools import accumulate
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from platepick.llm.common import record_batch
 from platepick.llm.tokens import ID, default_tokenizer_path, piece_ids, vocabulary_size
+from platepick.session import open_folder
 
 #: Stands for a null document id in the files.
 NULL_ID = np.iinfo(np.int64).min
@@ -32,13 +32,6 @@ COUNTS = pa.schema([("name", pa.string()), ("first_id", pa.int64()), ("documents
 ROWS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
-def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and plain path of a folder given as a path or a URI."""
-    if urlsplit(path).scheme in ("", "file"):
-        return fs.LocalFileSystem(), urlsplit(path).path
-    return fs.FileSystem.from_uri(path)
-
-
 def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None) -> None:
     """Encode every document of ``docs`` and write the token files into ``folder``.
 
