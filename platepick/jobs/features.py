@@ -51,7 +51,7 @@ def rejected_locations(spark: SparkSession, data_dir: str, output_dir: str | Non
                        settings: Settings = DEFAULT) -> DataFrame:
     """The rows location cleaning drops, written to their own table and read back."""
     rejected = L.rejected_locations(*_locations(spark, data_dir), settings=settings)
-    path = write_table(rejected, output_path(spark, output_dir, "rejected_locations"))
+    path = write_table(rejected, output_path(spark, data_dir, output_dir, "rejected_locations"))
     return spark.read.parquet(path)
 
 
@@ -103,7 +103,7 @@ def top_tag_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_features(spark: SparkSession, data_dir: str, output_dir: str | None,
                       settings: Settings) -> tuple[dict[str, DataFrame], int]:
     features = FT.preprocess(tables(spark, data_dir, *INPUT_TABLES), settings)
-    folder = output_path(spark, output_dir, "features")
+    folder = output_path(spark, data_dir, output_dir, "features")
     write_feature_tables(features.as_dict(), folder)
     return read_feature_tables(spark, folder), features.clusters
 
@@ -131,14 +131,23 @@ def _customer_tables(spark, data_dir, settings):
     return FT.scale_customer_tables(train, test)
 
 
-def train_customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _customer_tables(spark, data_dir, settings)[0]
+def train_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                            settings: Settings = DEFAULT) -> DataFrame:
+    """Write the train customers' feature table for the recommender, replacing an earlier one, and read it back."""
+    return written_table(_customer_tables(spark, data_dir, settings)[0],
+                         output_path(spark, data_dir, output_dir, "features/train_customer_features"))
 
 
-def test_customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _customer_tables(spark, data_dir, settings)[1]
+def test_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                            settings: Settings = DEFAULT) -> DataFrame:
+    """Write the test customers' feature table for the recommender, replacing an earlier one, and read it back."""
+    return written_table(_customer_tables(spark, data_dir, settings)[1],
+                         output_path(spark, data_dir, output_dir, "features/test_customer_features"))
 
 
-def vendor_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def vendor_features(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                    settings: Settings = DEFAULT) -> DataFrame:
+    """Write the vendor feature table for the recommender, replacing an earlier one, and read it back."""
     t = tables(spark, data_dir, "merchants", "delivery_orders")
-    return FT.scale_vendor_table(V.vendor_features(t["merchants"], t["delivery_orders"], settings))
+    return written_table(FT.scale_vendor_table(V.vendor_features(t["merchants"], t["delivery_orders"], settings)),
+                         output_path(spark, data_dir, output_dir, "features/vendor_features"))

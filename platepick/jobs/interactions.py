@@ -15,8 +15,8 @@ def interaction_matrix(spark: SparkSession, data_dir: str, output_dir: str | Non
                        fmt: str = "parquet") -> DataFrame:
     """Build the interaction table, write it as a feature table (replacing an earlier run), read it back."""
     pairs = I.interaction_matrix(table(spark, data_dir, "delivery_orders"))
-    path = write_table(pairs, output_path(spark, output_dir, "interaction_matrix"), fmt)
-    return read_written(spark, path, fmt)
+    path = write_table(pairs, output_path(spark, data_dir, output_dir, "interaction_matrix"), fmt)
+    return read_written(spark, path, fmt, pairs.schema)
 
 
 def interactions(spark: SparkSession, data_dir: str) -> DataFrame:

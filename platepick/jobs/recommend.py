@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from platepick.plans import interactions as I
 from platepick.plans import recommend as R
 from platepick.sources.sinks import read_feature_tables, write_text_file
 
+logger = logging.getLogger(__name__)
+
 
 def _scores(spark: SparkSession, data_dir: str):
     pairs = I.interaction_matrix(table(spark, data_dir, "delivery_orders"))
@@ -28,12 +32,16 @@ def candidate_features(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def vendor_score_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Fit the forest and predict once per candidate vendor (no rows without training data)."""
+    """Fit the forest and predict once per candidate vendor (no rows without training data).
+
+    The number of trees and the largest depth are logged.
+    """
     pairs, scores = _scores(spark, data_dir)
     model = R.fit_score_model(R.score_training_set(pairs, scores), settings)
     candidates = R.candidate_features(scores, settings)
     if model is None:
         return candidates.select("vendor_id", F.lit(None).cast("double").alias("predicted_score")).limit(0)
+    logger.info("vendor score forest: %d trees, largest depth %d", model.num_trees, model.max_depth)
     return model.predict(candidates)
 
 
@@ -52,8 +60,11 @@ def popular_vendor_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     return R.assign_vendor(requests, winner.select("vendor_id").scalar())
 
 
-def submission_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.submission_lines(popular_vendor_recommendations(spark, data_dir))
+def submission_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the submission file of the most-ordered vendor, replacing an earlier one; returns its lines."""
+    lines = R.submission_lines(popular_vendor_recommendations(spark, data_dir))
+    write_text_file(lines, output_path(spark, data_dir, output_dir, "popular_submission.txt"))
+    return lines
 
 
 def _choose_vendor(orders: DataFrame | None, pairs: DataFrame, settings: Settings):
@@ -85,7 +96,7 @@ def recommend_from_features(spark: SparkSession, features_dir: str, output_dir:
         requests = R.fallback_request_grid(features["test_customer_features"], settings)
     winner = _choose_vendor(None, features["interaction_matrix"], settings)
     recs = R.assign_vendor(requests, winner)
-    write_text_file(R.submission_lines(recs), output_path(spark, output_dir, "submission"))
+    write_text_file(R.submission_lines(recs), output_path(spark, data_dir or features_dir, output_dir, "submission.txt"))
     return recs
 
 
@@ -105,6 +116,6 @@ def recommend_vendors(spark: SparkSession, data_dir: str, output_dir: str | None
         requests = R.distinct_customer_grid(customers, settings)
     winner = _choose_vendor(orders, I.interaction_matrix(orders), settings)
     recs = R.assign_vendor(requests, winner)
-    write_text_file(R.submission_lines(recs), output_path(spark, output_dir, "submission"))
+    write_text_file(R.submission_lines(recs), output_path(spark, data_dir, output_dir, "submission.txt"))
     return recs
 

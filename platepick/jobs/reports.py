@@ -96,15 +96,15 @@ def customer_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.customer_key_overlap(t["train_customers"], t["test_customers"])
 
 
-def exploration_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Load and check the six tables, build every report, and list each with its row count."""
-    reports = P.explore(_all(spark, data_dir), settings.as_of_year)
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-        F.lit(name).alias("report"), "rows") for name, df in reports.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def exploration_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                        settings: Settings = DEFAULT) -> DataFrame:
+    """Load and check the six tables and write every report as a table; lists each with its path and row count."""
+    folder = output_path(spark, data_dir, output_dir, "reports")
+    rows = []
+    for name, report in P.explore(_all(spark, data_dir), settings.as_of_year).items():
+        path = f"{folder}/{name}"
+        rows.append((name, path, written_table(report, path).count()))
+    return spark.createDataFrame(rows, "report string, path string, rows long")
 
 
 def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def orphan_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     t = tables(spark, data_dir, "delivery_orders", "merchants", "train_customers", "test_customers")
     orphans = Q.orphan_orders(t["delivery_orders"], t["merchants"], t["train_customers"],
                               t["test_customers"])
-    path = write_table(orphans, output_path(spark, output_dir, "orphan_orders"))
+    path = write_table(orphans, output_path(spark, data_dir, output_dir, "orphan_orders"))
     return spark.read.parquet(path)
 
 

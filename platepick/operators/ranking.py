@@ -5,12 +5,12 @@ runs in one task, and Spark's exact ``percentile`` merges every distinct value
 into one buffer. Neither survives a table of billions of rows. The operators
 here get the same exact answers with bounded work per task:
 
-1. An approximate quantile sketch (``percentile_approx``, one pass, bounded
-   memory) picks ``buckets - 1`` splitters of the ordering key.
-2. Every row goes to the range bucket between two splitters, so buckets are
-   contiguous in the order and hold about the same number of rows.
-3. Per-bucket totals (at most ``groups x buckets`` rows) give each bucket's
-   offset; a window partitioned by bucket gives the running total inside it.
+1. Rows are range-partitioned by group and ordering key, so partitions are
+   contiguous in the order and hold about the same number of rows, and a large
+   group spans as many of them as it needs.
+2. The partitions are written to the shared checkpoint folder with their number.
+3. Totals for each group and partition give the offset of every partition; a
+   window inside the partition gives the running total within it.
 
 Exact quantiles and percentile ranks first reduce a column to its distinct
 values with counts, so a value held by a third of all rows is one row there;
@@ -23,113 +23,57 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from platepick.session import checkpointed
 
-MAX_BUCKETS = 4096
-# Groups with more rows than this are split into range buckets; smaller groups
-# are ordered inside one window partition, which holds them comfortably.
-SPLIT_ABOVE_ROWS = 1_000_000
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Range buckets: one per shuffle partition, within [2, MAX_BUCKETS]."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(MAX_BUCKETS, n))
-
-
-def order_key(df: DataFrame, column: str) -> Column:
-    """A double that never decreases along the order of ``column``.
-
-    Numbers map to themselves, dates and timestamps to their epoch offset, and
-    text to its first seven UTF-8 bytes read as a big-endian integer (byte order
-    of UTF-8 is code-point order). Equal prefixes tie, which only puts those
-    rows in the same bucket.
-    """
-    dtype = df.schema[column].dataType
-    c = F.col(column)
-    if isinstance(dtype, T.StringType):
-        prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(prefix, 16, 10).cast("long").cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("int").cast("double")
-    return c.cast("double")
-
 
 def with_running_totals(df: DataFrame, order_cols: Sequence[str], weight: str | None = None,
                         by: Sequence[str] = (), buckets: int | None = None,
-                        before_col: str = "_before", total_col: str = "_total",
-                        split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
+                        before_col: str = "_before", total_col: str = "_total") -> DataFrame:
     """Add the summed weight of the rows ordered strictly before each row.
 
     ``before_col`` is the sum of ``weight`` (1 per row when ``None``) over the
     rows of the same ``by`` group that come earlier in ``order_cols`` order;
     ``total_col`` is the group's total weight. Rows equal in every order column
-    get distinct, arbitrary positions among themselves. NULL ordering values
-    are not allowed in the first order column; filter them first.
-
-    With ``by`` groups, only groups of more than ``split_above`` rows get a
-    quantile sketch and range buckets; the others form one bucket each, so
-    many small groups cost no sketches.
+    get distinct, arbitrary positions among themselves. ``buckets`` sets the
+    number of range partitions; by default the session's shuffle setting and
+    adaptive execution do.
     """
     by = list(by)
-    n_buckets = buckets or default_buckets(df)
-    keyed = df.withColumn("_key", order_key(df, order_cols[0])).withColumn(
-        "_w", (F.col(weight) if weight else F.lit(1)).cast("long"))
-    if n_buckets > 1:
-        fractions = [i / n_buckets for i in range(1, n_buckets)]
-        accuracy = max(10000, 20 * n_buckets)
-        if by:
-            sizes = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-            large = sizes.where(F.col("_rows") > F.lit(split_above)).select(*by)
-            splits = keyed.join(large, by, "left_semi").groupBy(*by).agg(
-                F.percentile_approx("_key", fractions, accuracy).alias("_splits"))
-            keyed = keyed.join(splits, by, "left")
-        else:
-            splits = keyed.agg(F.percentile_approx("_key", fractions, accuracy).alias("_splits"))
-            keyed = keyed.withColumn("_splits", splits.select("_splits").scalar())
-        keyed = keyed.withColumn("_bucket", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-            F.size(F.filter("_splits", lambda s: s < F.col("_key"))))).drop("_splits")
-    else:
-        keyed = keyed.withColumn("_bucket", F.lit(0))
-
-    # Per-bucket totals: at most groups x buckets rows.
-    totals = keyed.groupBy(*by, "_bucket").agg(F.sum("_w").alias("_bucket_w"))
-    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    weighted = df.withColumn("_w", (F.col(weight) if weight else F.lit(1)).cast("long"))
+    keys = [*by, *order_cols]
+    ranged = weighted.repartitionByRange(buckets, *keys) if buckets else weighted.repartitionByRange(*keys)
+    # Written with its partition number, so that every later read sees the same ranges.
+    ranged = checkpointed(ranged.withColumn("_part", F.spark_partition_id()))
+
+    totals = ranged.groupBy(*by, "_part").agg(F.sum("_w").alias("_part_w"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by, "_bucket",
-        F.coalesce(F.sum("_bucket_w").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_w").over(Window.partitionBy(*by)).alias(total_col))
+        *(F.col(c).alias(f"_by_{c}") for c in by), F.col("_part").alias("_of_part"),
+        F.coalesce(F.sum("_part_w").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_part_w").over(Window.partitionBy(*by)).alias(total_col))
 
-    inside = Window.partitionBy(*by, "_bucket").orderBy(*order_cols).rowsBetween(
+    inside = Window.partitionBy("_part", *by).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = keyed.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-    joined = local.join(offsets, [*by, "_bucket"])
-    return (joined.withColumn(before_col, F.col("_offset") + F.col("_local"))
-            .drop("_key", "_w", "_bucket", "_local", "_offset"))
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+    same = F.col("_part") == F.col("_of_part")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return (local.join(offsets, same).withColumn(before_col, F.col("_offset") + F.col("_local"))
+            .drop("_w", "_part", "_local", "_offset", "_of_part", *(f"_by_{c}" for c in by)))
 
 
 def value_counts_ranked(df: DataFrame, value: Column, by: Sequence[str] = (),
-                        buckets: int | None = None, split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     """Distinct non-NULL values with their count ``_n``, rows below ``_before`` and ``_total``."""
     by = list(by)
     vc = (df.select(*by, value.alias("_v")).where(F.col("_v").isNotNull())
           .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    # The distinct values are read three times (splitters, bucket totals,
-    # running counts); written once, the input is scanned and shuffled once.
-    return with_running_totals(checkpointed(vc), ["_v"], weight="_n", by=by, buckets=buckets,
-                               split_above=split_above)
+    return with_running_totals(vc, ["_v"], weight="_n", by=by, buckets=buckets)
 
 
 def exact_quantiles(df: DataFrame, value_col: str | Column, qs: Sequence[float],
-                    by: Sequence[str] = (), buckets: int | None = None,
-                    split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
+                    by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of the non-NULL values.
 
     Returns one row per group and ``q`` with columns ``(*by, q, value)``. With
@@ -139,7 +83,7 @@ def exact_quantiles(df: DataFrame, value_col: str | Column, qs: Sequence[float],
     """
     by = list(by)
     value = (F.col(value_col) if isinstance(value_col, str) else value_col).cast("double")
-    ranked = value_counts_ranked(df, value, by, buckets, split_above)
+    ranked = value_counts_ranked(df, value, by, buckets)
     before, count, total = F.col("_before"), F.col("_n"), F.col("_total")
     targets = []
     for q in qs:
@@ -178,8 +122,7 @@ def exact_quantile_value(df: DataFrame, value_col: str | Column, q: float,
 
 
 def percentile_rank(df: DataFrame, value_col: str | Column, out_col: str, by: Sequence[str] = (),
-                    digits: int | None = None, buckets: int | None = None,
-                    split_above: int = SPLIT_ABOVE_ROWS) -> DataFrame:
+                    digits: int | None = None, buckets: int | None = None) -> DataFrame:
     """Average-rank percentile of a column, as pandas ``rank(pct=True)``.
 
     ``(rows with a smaller value + (rows with an equal value + 1) / 2) / rows``
@@ -191,7 +134,7 @@ def percentile_rank(df: DataFrame, value_col: str | Column, out_col: str, by: Se
     value = (F.col(value_col) if isinstance(value_col, str) else value_col)
     if digits is not None:
         value = F.round(value.cast("double"), digits)
-    ranked = value_counts_ranked(df, value, by, buckets, split_above)
+    ranked = value_counts_ranked(df, value, by, buckets)
     ranks = ranked.select(*by, "_v", ((F.col("_before") + (F.col("_n") + 1) / 2.0)
                                       / F.col("_total")).alias(out_col))
     return (df.withColumn("_v", value).join(ranks, [*by, "_v"], "left").drop("_v"))

@@ -3,19 +3,15 @@
 * Quantiles: Spark's ``percentile_approx`` (a Greenwald-Khanna summary); with
   accuracy ``A`` the returned value is an input value whose rank is within
   ``n / A`` of the target.
-* Distinct counts: HyperLogLog++ (``approx_count_distinct``), with exact
-  counts for keys whose estimate is small.
-* Heavy hitters: per-partition counts pruned below ``eps`` of the partition's
-  rows, then summed: a mergeable one-pass summary whose estimates undercount by
-  at most ``eps * n`` in total.
+* Distinct counts: theta sketches, exact for keys with few values.
+* Heavy hitters: grouped counts, which fold before the shuffle and are exact.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,55 +39,24 @@ def approx_bounds(df: DataFrame, columns: Sequence[str], lo: float, hi: float,
                                                      F.col(c)[1].alias(f"{c}_high"))])
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01,
-                            exact_below: int = 1000) -> DataFrame:
-    """Distinct ``value`` per ``key``: HyperLogLog++ estimates, exact for small keys.
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, log_entries: int = 14) -> DataFrame:
+    """Distinct ``value`` per ``key`` in one pass with mergeable theta sketches.
 
-    Keys whose estimate is under ``exact_below`` are recounted exactly from the
-    distinct (key, value) pairs of those keys only, which are bounded by
-    ``exact_below`` per key (plus the estimate's error).
+    A sketch keeps up to ``2 ** log_entries`` hashes: below that many distinct
+    values the count is exact, above it the standard error is
+    ``2 ** (-log_entries / 2)``, under one percent by default.
     """
-    est = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (df.join(small, key, "left_semi").where(F.col(value).isNotNull())
-             .select(key, value).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, key, "left")
-    return out.select(key, F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("estimate"))
+    sketch = F.theta_sketch_agg(value, log_entries)
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("estimate"))
 
 
-def _local_heavy(key: str, eps: float):
-    def run(batches):
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[key].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if rows == 0:
-            return
-        keep = counts[counts > eps * rows] if counts is not None else pd.Series(dtype="int64")
-        yield pd.DataFrame({"key": keep.index.astype("int64"), "n": keep.values.astype("int64"),
-                            "rows": 0})
-        yield pd.DataFrame({"key": pd.Series([None], dtype="Int64"), "n": [0], "rows": [rows]})
-    return run
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of all rows, with their number of rows.
 
-
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with estimates within ``eps * n``.
-
-    One pass: each partition counts its keys and keeps only those above
-    ``eps`` of its own rows, so at most ``1 / eps`` keys per partition reach
-    the shuffle. A dropped count is below ``eps`` of its partition, so summed
-    estimates undercount by less than ``eps * n``. A key is reported when its
-    estimate reaches ``(share - eps) * n``: every key at ``share`` is present,
-    and every reported key truly holds at least ``share - eps``.
+    Counts are summed inside each task before the shuffle, so they cost one pass
+    and are exact.
     """
-    local = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
-        _local_heavy(key, eps), "key long, n long, rows long")
-    summed = local.groupBy("key").agg(F.sum("n").alias("estimate"), F.sum("rows").alias("rows"))
-    # The summed summary holds at most partitions / eps rows, so one window over it is bounded.
-    with_total = summed.withColumn("_total", F.sum("rows").over(Window.partitionBy()))
-    return with_total.where(F.col("key").isNotNull() & (
-        F.col("estimate") >= F.lit(share - eps) * F.col("_total"))).select(
-        F.col("key").alias(key), F.col("estimate").cast("long"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("estimate"))
+    total = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("estimate") >= F.lit(share) * total))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,38 +49,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one
-    already set on the context). Only when neither is set, as in a local test
-    session, a fresh local folder is made and registered.
+    already set on the context). Only a session that runs in one local process
+    may do without: it gets a fresh local folder. On a cluster that would lose
+    data, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="platepick-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint root."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write named tables and files if not told otherwise; the same on every run of a cluster."""
+    checkpoint_root(spark)
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_root(spark)).rstrip('/')}/outputs"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be opened with plain Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and plain path of a file or folder given as a path or a URI."""
+    if urlsplit(path).scheme in ("", "file"):
+        return fs.LocalFileSystem(), urlsplit(path).path
+    return fs.FileSystem.from_uri(path)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under the shared checkpoint root."""
+    root = checkpoint_root(spark).rstrip("/")
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,11 +7,14 @@ earlier output. The submission is one ordered text file with LF line ends.
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from platepick.session import local_path
+from platepick.session import open_folder, scratch_path
 
 FEATURE_TABLES = ("train_customer_features", "test_customer_features", "vendor_features",
                   "interaction_matrix")
@@ -29,9 +32,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
-def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Read a written table; a CSV one with ``schema``, so that text made of digits stays text."""
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
     return spark.read.parquet(path)
 
 
@@ -45,26 +50,24 @@ def read_feature_tables(spark: SparkSession, out_dir: str, fmt: str = "parquet",
     return {name: read_written(spark, f"{out_dir.rstrip('/')}/{name}", fmt) for name in names}
 
 
-def write_text_file(lines: DataFrame, path: str, order_col: str = "line_no",
-                    text_col: str = "line", single_file: bool = True) -> str:
-    """Write ordered text lines with LF line ends, replacing an earlier output.
+def write_text_file(lines: DataFrame, path: str, order_col: str = "line_no", text_col: str = "line") -> str:
+    """Write ordered text lines to the one file ``path`` with LF line ends, replacing an earlier one.
 
-    The lines are range-partitioned and sorted by ``order_col`` across the
-    cluster. With ``single_file`` the sorted partitions are streamed, in order,
-    by one writer into one part file inside the folder ``path`` (a single text
-    file needs one sequential writer; the sort stays distributed and spills).
-    Without it each range partition becomes its own part file, and the part
-    files in name order hold the lines in order.
+    The cluster sorts the lines and writes them as ordered parts; these are then
+    copied, in order and a block at a time, into the named file, which appears
+    only when it is complete.
     """
-    ordered = lines.select(order_col, text_col).orderBy(order_col)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    (ordered.select(F.col(text_col).alias("value"))
-     .write.mode("overwrite").option("lineSep", "\n").text(path))
+    parts = scratch_path(lines.sparkSession, "text-parts")
+    (lines.select(order_col, text_col).orderBy(order_col).select(F.col(text_col).alias("value"))
+     .write.option("lineSep", "\n").text(parts))
+    (source, folder), (target, file) = open_folder(parts), open_folder(path)
+    target.create_dir(os.path.dirname(file))
+    unfinished = f"{file}.{uuid.uuid4().hex}"
+    with target.open_output_stream(unfinished) as out:
+        for info in sorted(source.get_file_info(fs.FileSelector(folder)), key=lambda info: info.path):
+            if info.base_name.startswith("part-"):
+                with source.open_input_stream(info.path) as part:
+                    while block := part.read(1 << 20):
+                        out.write(block)
+    target.move(unfinished, file)
     return path
-
-
-def text_part_files(path: str) -> list[str]:
-    """The part files of a text output folder on a local path, in name order."""
-    folder = local_path(path)
-    return [os.path.join(folder, p) for p in sorted(os.listdir(folder)) if p.startswith("part-")]

@@ -81,7 +81,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     columns are then cast by header name (bad values give NULL). Undeclared
     columns stay text.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("inferSchema", False).csv(path))
     declared = {f.name: f.dataType for f in (schema.fields if schema else [])}
     tokens = list(CSV_NULL_TOKENS)

@@ -14,7 +14,6 @@ from platepick.jobs.common import tables
 from platepick.plans import interactions as I
 from platepick.plans import locations as L
 from platepick.plans import recommend as R
-from platepick.sources.sinks import text_part_files
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +92,7 @@ def test_recommendation_is_one_top_vendor_per_request(spark, sf0001, tmp_path):
     scored = JR.vendor_score_model(spark, sf0001).toPandas()
     top = scored.sort_values(["predicted_score", "vendor_id"], ascending=[False, True]).iloc[0]
     assert got["vendor_id"].iloc[0] == top["vendor_id"]
-    lines = open(text_part_files(str(tmp_path / "submission"))[0], "rb").read().decode().split("\n")
+    lines = open(tmp_path / "submission.txt", "rb").read().decode().split("\n")
     assert lines[0] == "CID X LOC_NUM X VENDOR target" and lines[-1] == ""
     assert len(lines) - 2 == requests and "\r" not in "".join(lines)
 

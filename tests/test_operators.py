@@ -68,8 +68,7 @@ def test_quantiles_and_ranks_match_pandas(spark, values, buckets):
     pdf = pd.DataFrame({"g": [i % 2 for i in range(len(values))], "v": [float(v) for v in values]})
     df = spark.createDataFrame(pdf)
     qs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    # split_above=0 splits every group, so the range buckets are exercised too.
-    got = R.exact_quantiles(df, "v", qs, by=["g"], buckets=buckets, split_above=0).toPandas()
+    got = R.exact_quantiles(df, "v", qs, by=["g"], buckets=buckets).toPandas()
     for (g, q), value in got.set_index(["g", "q"])["value"].items():
         assert value == pytest.approx(np.quantile(pdf[pdf.g == g].v, q))
     ranks = R.percentile_rank(df, "v", "r", buckets=buckets).toPandas().sort_values("v")
@@ -79,12 +78,12 @@ def test_quantiles_and_ranks_match_pandas(spark, values, buckets):
     assert (pos.sort_values("position")["v"].diff().dropna() >= 0).all()
 
 
-def test_grouped_ranks_with_and_without_splitting(spark):
+def test_grouped_ranks(spark):
     pdf = pd.DataFrame({"g": [0] * 40 + [1] * 3, "v": [float(i % 7) for i in range(40)] + [5.0, 1.0, 5.0]})
     df = spark.createDataFrame(pdf)
     expect = pdf.groupby("g")["v"].rank(pct=True).to_numpy()
-    for split_above in (0, 10, 10**6):
-        got = R.percentile_rank(df, "v", "r", by=["g"], buckets=4, split_above=split_above).toPandas()
+    for buckets in (None, 1, 4):
+        got = R.percentile_rank(df, "v", "r", by=["g"], buckets=buckets).toPandas()
         merged = pdf.assign(e=expect).merge(got.drop_duplicates(), on=["g", "v"])
         assert np.allclose(merged["r"], merged["e"])
 
@@ -96,3 +95,13 @@ def test_histogram_counts_sum_to_rows(spark):
     got = A.histogram(df, "v", 30).toPandas().sort_values("bin")
     counts, _ = np.histogram(vals, bins=30)
     assert got["n"].tolist() == counts.tolist()
+
+
+def test_running_totals_of_long_shared_prefixes_and_a_hot_group(spark):
+    # Made-up ids that differ only at their end; one group holds most rows.
+    rows = [("hot" if i % 10 else f"g{i % 7}", f"a-long-shared-prefix-{i * 37 % 500:05d}") for i in range(500)]
+    got = R.with_running_totals(spark.createDataFrame(rows, "g string, id string"), ["id"], by=["g"], buckets=6).toPandas()
+    assert len(got) == 500
+    for _, part in got.groupby("g"):
+        assert sorted(part["_before"]) == list(range(len(part))) and set(part["_total"]) == {len(part)}
+        assert part.sort_values("id")["_before"].is_monotonic_increasing
