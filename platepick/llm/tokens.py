@@ -38,7 +38,7 @@ class PieceIds(dict):
     the same ids as the whole tokenizer does.
     """
 
-    def __init__(self, tokenizer_path: str, limit: int = 150_000) -> None:
+    def __init__(self, tokenizer_path: str, limit: int = 250_000) -> None:
         super().__init__()
         from tokenizers import Tokenizer
 
