@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.config import DEFAULT, Settings
-from platepick.jobs.common import output_path, table, tables
+from platepick.jobs.common import output_path, table, tables, written_table
 from platepick.plans import customers as C
 from platepick.plans import features as FT
 from platepick.plans import locations as L

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from platepick.config import DEFAULT, Settings
 from platepick.jobs.common import output_path, table
 from platepick.plans import interactions as I
+from platepick.plans import locations as L
 from platepick.plans import recommend as R
+from platepick.session import checkpointed
 from platepick.sources.sinks import read_feature_tables, write_text_file
 
 logger = logging.getLogger(__name__)
@@ -67,6 +69,25 @@ def submission_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     return lines
 
 
+def area_vendor_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                settings: Settings = DEFAULT) -> DataFrame:
+    """Recommend to each test location the vendor that its delivery area orders from most.
+
+    Locations outside every area get the most ordered vendor of all. Writes the
+    submission file, replacing an earlier one; returns the vendor of each area.
+    """
+    orders = table(spark, data_dir, "delivery_orders")
+    locations = table(spark, data_dir, "train_locations"), table(spark, data_dir, "test_locations")
+    bounds = L.fit_bounds(L.stack_locations(*locations), settings)
+    clustered = checkpointed(L.location_clusters(L.clean_locations(*locations, settings, bounds), settings)[0])
+    winner = R.most_ordered_vendor(orders).first()
+    popular = F.lit(winner.vendor_id if winner else None).cast("long")
+    vendors = checkpointed(R.area_vendors(orders, clustered, popular))
+    recs = R.assign_area_vendors(clustered, L.rejected_locations(*locations, settings, bounds), vendors, popular)
+    write_text_file(R.submission_lines(recs), output_path(spark, data_dir, output_dir, "area_submission.txt"))
+    return vendors
+
+
 def _choose_vendor(orders: DataFrame | None, pairs: DataFrame, settings: Settings):
     """Fit the forest on the pairs and return the winning vendor as a scalar column."""
     scores = I.vendor_scores(pairs)

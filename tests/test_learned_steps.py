@@ -136,3 +136,31 @@ def test_customer_location_features_agree_with_clusters(spark, clustered):
     assert (got.sort_index() == sizes.sort_index()).all()
     assert feats["primary_cluster"].between(0, areas.k - 1).all()
     assert (feats["pct_home"] == 1.0).all()
+
+
+def test_area_vendors_equal_a_recount_from_the_centres(spark, sf0001, tmp_path):
+    out = JR.area_vendor_recommendations(spark, sf0001, str(tmp_path)).toPandas().sort_values("area")
+    t = tables(spark, sf0001, "train_locations", "test_locations", "delivery_orders")
+    clean = L.clean_locations(t["train_locations"], t["test_locations"]).toPandas()
+    centres = out[["centre_latitude", "centre_longitude"]].to_numpy()
+    points = clean[["latitude", "longitude"]].to_numpy()
+    clean["area"] = out["area"].to_numpy()[((points[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)]
+    home = (clean[clean["dataset"] == "train"].groupby(["customer_id", "location_number"])["area"]
+            .agg(lambda areas: areas.mode().min()).reset_index())
+    orders = t["delivery_orders"].select("customer_id", "order_id", "vendor_id",
+                                         F.col("LOCATION_NUMBER").alias("location_number")).toPandas()
+    counts = (orders.dropna().merge(home, on=["customer_id", "location_number"])
+              .groupby(["area", "vendor_id"]).size().reset_index(name="n")
+              .sort_values(["n", "vendor_id"], ascending=[False, True]).drop_duplicates("area").set_index("area"))
+    popular = JR.popular_vendor_recommendations(spark, sf0001).first().vendor_id
+    for row in out.itertuples():
+        expected = tuple(counts.loc[row.area, ["vendor_id", "n"]]) if row.area in counts.index else (popular, 0)
+        assert (row.vendor_id, row.orders) == expected
+    lines = (tmp_path / "area_submission.txt").read_text().splitlines()
+    assert len(lines) == 1 + t["test_locations"].count()
+
+
+@pytest.mark.parametrize("job", [JF.train_customer_features, JF.test_customer_features, JF.vendor_features])
+def test_feature_tables_are_replaced_by_a_second_run(spark, sf0001, tmp_path, job):
+    first = job(spark, sf0001, str(tmp_path)).count()
+    assert first > 0 and job(spark, sf0001, str(tmp_path)).count() == first
