@@ -21,7 +21,7 @@ from platepick.llm.preferences import format_preferences
 from platepick.llm.quality_rules import certified, judge_documents
 from platepick.llm.token_files import read_token_files, write_token_files
 from platepick.llm.tokens import PieceIds, default_tokenizer_path
-from platepick.llm.toxicity import score_toxicity, train_toxicity
+from platepick.llm.toxicity import SIZES, fit_classifier, score_toxicity, text_counts, train_toxicity
 from platepick.llm.url_models import judge_urls
 
 # Made-up texts with repeats, near copies, odd white space, symbols and other scripts.
@@ -156,6 +156,32 @@ def test_toxic_and_poor_texts_are_told_apart(spark):
     assert unlabelled.select(F.countDistinct("score")).first()[0] == 1
 
 
+def test_long_clean_texts_meet_no_toxic_grams_by_chance(spark):
+    # Made-up training texts; the long texts use other letters only.
+    random = np.random.default_rng(5)
+    words = ["".join(random.choice(list("abcdefgh"), 8)) for _ in range(800)]
+    toxic = np.arange(200) % 2 == 0
+    model = fit_classifier([" ".join(random.choice(words[:400] if bad else words[400:], 40)).encode() for bad in toxic], toxic, 0.5)
+    assert len(model.grams) == 3000
+    long = [(i, "".join(random.choice(list("klmnopqrstuvwxyz"), size))) for i, size in enumerate((10, 1_000_000, 3_000_000))]
+    scores = {r.score for r in score_toxicity(spark.createDataFrame(long, "doc_id int, text string"), model).collect()}
+    assert scores == {1 / (1 + np.exp(-model.bias))}
+
+
+def test_gram_counts_match_sets_of_substrings(monkeypatch):
+    monkeypatch.setattr("platepick.llm.toxicity.GATHERED", 50)
+    texts = ["", None, "abc", "Abcd abcd", "abcdefgh, abcdefgh", "naïve café", "abcd"]
+    toxic = np.array([0, 1, 0, 1, 0, 1, 1], bool)
+    want = [Counter(), Counter()]
+    for text, bad in zip(texts, toxic):
+        padded = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", (text or "").lower().encode()) + b" "
+        want[int(bad)].update({int.from_bytes(bytes([n] if n < 8 else []) + padded[i:i + n]) for n in SIZES for i in range(len(padded) - n + 1)})
+    grams, clean, bad = text_counts([text and text.encode() for text in texts], toxic)
+    assert grams.tolist() == sorted(want[0] | want[1])
+    assert [(a, b) for a, b in zip(clean, bad)] == [(want[0][g], want[1][g]) for g in grams.tolist()]
+    assert text_counts([b"", None], toxic[:2])[0].tolist() == []
+
+
 def test_main_text_of_unseen_layouts():
     field, wrong, blocks = default_field(), 0, 0
     for html, article in labelled_pages(100, seed=99):
