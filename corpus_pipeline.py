@@ -19,9 +19,19 @@ from platepick.llm.passage_quality import quality_score, train_quality
 from platepick.llm.quality_rules import judge_documents
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written with a ``row`` number, as ids can be missing or repeated."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Numbered ``docs`` with the row number as their id."""
+    return docs.withColumn("doc_id", F.col("row"))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose ids are in ``rejected``."""
-    return docs.join(written(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    """Numbered ``docs`` without the rows in ``rejected`` and without the numbers."""
+    return docs.join(written(rejected.select("row"), "rejected"), "row", "left_anti").drop("row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,17 +42,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the certified quality rules."""
-    return without(docs, judge_documents(docs, read_table(spark, data_dir, "labels")).where("not kept"))
+    docs = numbered(docs)
+    labels = docs.select("doc_id", "row").join(read_table(spark, data_dir, "labels"), "doc_id").select(F.col("row").alias("doc_id"), "quality")
+    return without(docs, judge_documents(by_row(docs), labels).where("not kept").select(F.col("doc_id").alias("row")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return without(docs, near_duplicate_components(docs, shingle_words=4, max_bits=4).where("doc_id != component_id"))
+    """Keep one row of each group of near duplicates: one with the smallest id, if any has an id."""
+    docs = numbered(docs)
+    ranked = docs.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "row"))
+    groups = near_duplicate_components(ranked, shingle_words=4, max_bits=4)
+    return without(docs, groups.where("doc_id.row != component_id.row").select("doc_id.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    return without(docs, benchmark_hits(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0"))
+    docs = numbered(docs)
+    hits = benchmark_hits(by_row(docs), read_table(spark, data_dir, "benchmark"))
+    return without(docs, hits.where("n_hit > 0").select(F.col("doc_id").alias("row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
