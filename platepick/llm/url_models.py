@@ -33,6 +33,12 @@ def address_parts(url: str) -> tuple[Column, Column]:
             F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
 
 
+def spelling(url: str) -> Column:
+    """The whole address as written, with A-Z lower-cased up to the end of the host; empty for null."""
+    start = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0)
+    return F.coalesce(F.concat(F.translate(start, UPPER, LOWER), F.substr(F.col(url), F.length(start) + 1)), F.lit(""))
+
+
 def fitting_rule(rules: Sequence[str]) -> Column:
     """The longest rule that fits ``host`` and ``path``, or null.
 
@@ -77,26 +83,26 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], max
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored. Returns
     one row for each with ``page_id``, ``host``, ``path``, ``rule`` (the longest
     that fits, or null), ``evidence`` (mean log-likelihood difference for each
-    character, positive for allowed spelling) and ``verdict``, ``allow`` or
+    character of the whole url, positive for allowed spelling) and ``verdict``, ``allow`` or
     ``block``. About ``max_wrong`` of the addresses that rules allow would be
     blocked by spelling alone. Null, malformed and repeated urls are judged like
     any other; without allowed addresses to calibrate on, the cutoff is zero.
     """
     host, path = address_parts("url")
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule([*allow, *block]))
-    parsed = parsed.withColumn("allowed", F.col("rule").isin(*allow))
-    marked = F.concat(F.lit("^" * ORDER), "host", "path", F.lit("$"))
-    addresses = written(parsed.groupBy("host", "path").agg(F.first("allowed").alias("allowed"))
-                        .withColumns({"address": marked, "held_out": F.expr("crc32(concat(host, path)) % 5 = 0")}), "addresses")
-    grams = addresses.select("host", "path", "allowed", "held_out", F.explode(F.expr(
-        f"transform(sequence(1, length(address) - {ORDER}), i -> substr(address, i, {ORDER + 1}))")).alias("gram"))
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), spelling("url").alias("address"))
+    parsed = parsed.withColumn("rule", fitting_rule([*allow, *block])).withColumn("allowed", F.col("rule").isin(*allow))
+    addresses = written(parsed.groupBy("address").agg(F.first("allowed").alias("allowed"))
+                        .withColumns({"marked": F.concat(F.lit("^" * ORDER), "address", F.lit("$")),
+                                      "held_out": F.expr("crc32(address) % 5 = 0")}), "addresses")
+    grams = addresses.select("address", "allowed", "held_out", F.explode(F.expr(
+        f"transform(sequence(1, length(marked) - {ORDER}), i -> substr(marked, i, {ORDER + 1}))")).alias("gram"))
     trains = ~F.col("held_out")
     model = gram_evidence(written(grams.groupBy("gram").agg(
         F.count_if(trains & F.col("allowed")).alias("allowed"), F.count_if(trains & ~F.col("allowed")).alias("blocked")), "grams"))
-    scored = written(grams.join(model, "gram").groupBy("host", "path")
+    scored = written(grams.join(model, "gram").groupBy("address")
                      .agg(F.first("allowed").alias("allowed"), F.first("held_out").alias("held_out"), F.avg("evidence").alias("evidence")), "scored-addresses")
     cutoff = scored.where("held_out and allowed").agg(F.percentile_approx("evidence", max_wrong, 10_000)).first()[0] or 0.0
     by_spelling = F.when(F.col("evidence") < cutoff, "block").otherwise("allow")
-    return (parsed.join(scored.select("host", "path", "evidence"), ["host", "path"])
+    return (parsed.join(scored.select("address", "evidence"), "address")
             .select("page_id", "host", "path", "rule", "evidence",
                     F.when(F.col("allowed"), "allow").when(~F.col("allowed"), "block").otherwise(by_spelling).alias("verdict")))

@@ -213,6 +213,17 @@ def test_urls_follow_rules_then_spelling(spark):
     assert judge_urls(empty(pages), ["org/"], rules).count() == 0
 
 
+def test_urls_are_judged_to_their_last_character(spark):
+    # Made-up addresses: blocked ones differ from allowed ones by host and query.
+    urls = [f"http://good{i}.org/a?page={i}" for i in range(60)] + [f"http://bad{i}.com/a?zzqq=xx{i}#zq" for i in range(60)]
+    urls += ["http://new.net/a?page=7", "http://new.net/a?zzqq=xx7#zq", "HTTP://NEW.net/a?page=7", "good7.org/a?page=7", "bad7.com/a?zzqq=xx7#zq"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id: r for r in judge_urls(pages, ["org/"], ["com/"]).collect()}
+    assert len(got) == len(urls) and {(got[i].host, got[i].path, got[i].rule) for i in (120, 121, 122)} == {("new.net", "/a", None)}
+    assert got[120].evidence == got[122].evidence > 0 > got[121].evidence
+    assert got[123].evidence > 0 > got[124].evidence and got[124].verdict == "block"
+
+
 def test_preferences_share_the_prompt(spark):
     # Made-up chat turns.
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello!"), (2, 0, "user", None), (3, 0, "user", "same"), (4, 0, "user", "only here")]
