@@ -1,23 +1,28 @@
 """Entry points of the text operators: functions of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet tables.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet tables.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platepick.llm.common import read_table
+from platepick.llm.common import read_table, written
 from platepick.llm.decontamination import benchmark_hits
 from platepick.llm.html_text import extract_main_text
+from platepick.llm.infilling import infilling_texts, restored_text
 from platepick.llm.near_duplicates import near_duplicate_components
 from platepick.llm.packing import pack, token_pieces
 from platepick.llm.passage_quality import score_quality, train_quality
+from platepick.llm.personal_data import KINDS, find_personal_data, span_list
 from platepick.llm.quality_rules import judge_documents
 from platepick.llm.token_files import read_token_files, write_token_files
 from platepick.llm.toxicity import score_toxicity, train_toxicity
 from platepick.llm.url_models import judge_urls
+from platepick.llm.vector_codes import compress_vectors
 from platepick.session import scratch_path
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
@@ -87,3 +92,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it is in."""
     groups = near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every vector with its error, and that of all vectors with its label."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = written(coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    sums = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.values())).encode()).hexdigest()
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, with the number of plainly written finds of each kind."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["plain"])
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(plain).cast("binary"), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text rebuilt from it."""
+    texts = infilling_texts(read_table(spark, data_dir, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return texts.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
