@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from platepick.config import DEFAULT, Settings
 from platepick.jobs.common import output_path, table
+from platepick.plans import delivery as D
 from platepick.plans import interactions as I
 from platepick.plans import locations as L
 from platepick.plans import recommend as R
+from platepick.plans import similar as S
 from platepick.session import checkpointed
 from platepick.sources.sinks import read_feature_tables, write_text_file
 
@@ -62,6 +64,27 @@ def popular_vendor_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     return R.assign_vendor(requests, winner.select("vendor_id").scalar())
 
 
+def similar_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers also ordered from: the vendors that share most customers with each vendor."""
+    return S.similar_vendors(checkpointed(S.customer_vendors(table(spark, data_dir, "delivery_orders"))))
+
+
+def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New vendors for every customer, by what customers with the same vendors order."""
+    pairs = checkpointed(S.customer_vendors(table(spark, data_dir, "delivery_orders")))
+    return S.collaborative_recommendations(pairs, S.similar_vendors(pairs))
+
+
+def deliverable_vendor_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recommend to each test location the most ordered vendor that delivers there, and write the submission file."""
+    locations, merchants, orders = (table(spark, data_dir, name) for name in ("test_locations", "merchants", "delivery_orders"))
+    counts = checkpointed(R.vendor_order_counts(orders))
+    winner = R.most_ordered(counts).select("vendor_id").scalar()
+    recs = checkpointed(D.deliverable_vendors(locations, merchants, counts, winner))
+    write_text_file(R.submission_lines(recs), output_path(spark, data_dir, output_dir, "deliverable_submission.txt"))
+    return recs
+
+
 def submission_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the submission file of the most-ordered vendor, replacing an earlier one; returns its lines."""
     lines = R.submission_lines(popular_vendor_recommendations(spark, data_dir))
@@ -126,15 +149,15 @@ def recommend_vendors(spark: SparkSession, data_dir: str, output_dir: str | None
     """End to end: learn the vendor score, pick the best vendor, write the submission.
 
     Inputs are read and checked first, so a missing table stops the job before
-    any work. Without test locations the requests are every distinct test
-    customer with location numbers 0..6.
+    any work. Without test locations the requests are every test customer row
+    with location numbers 0..6.
     """
     orders = table(spark, data_dir, "delivery_orders")
     customers = table(spark, data_dir, "test_customers")
     if use_test_locations:
         requests = R.resolve_requests(table(spark, data_dir, "test_locations"))
     else:
-        requests = R.distinct_customer_grid(customers, settings)
+        requests = R.fallback_request_grid(customers, settings)
     winner = _choose_vendor(orders, I.interaction_matrix(orders), settings)
     recs = R.assign_vendor(requests, winner)
     write_text_file(R.submission_lines(recs), output_path(spark, data_dir, output_dir, "submission.txt"))

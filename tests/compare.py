@@ -9,10 +9,10 @@ from collections import Counter
 
 import duckdb
 
-from platepick.jobs import features, interactions, recommend, reports, streams
+from platepick.jobs import features, history, interactions, recommend, reports, streams
 from platepick.sources.schemas import INPUT_TABLES
 
-JOB_MODULES = (recommend, interactions, features, reports, streams)
+JOB_MODULES = (recommend, interactions, features, reports, streams, history)
 
 
 def job(name: str):
