@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from platepick.config import DEFAULT, Settings
 from platepick.jobs.common import output_path, table
+from platepick.plans import backtest as B
+from platepick.plans import customers as C
 from platepick.plans import delivery as D
+from platepick.plans import history as H
 from platepick.plans import interactions as I
+from platepick.plans import latent as N
 from platepick.plans import locations as L
 from platepick.plans import recommend as R
+from platepick.plans import segments as G
 from platepick.plans import similar as S
 from platepick.session import checkpointed
-from platepick.sources.sinks import read_feature_tables, write_text_file
+from platepick.sources.schemas import INPUT_TABLES
+from platepick.sources.sinks import read_feature_tables, write_table, write_text_file
 
 logger = logging.getLogger(__name__)
 
@@ -163,3 +169,69 @@ def recommend_vendors(spark: SparkSession, data_dir: str, output_dir: str | None
     write_text_file(R.submission_lines(recs), output_path(spark, data_dir, output_dir, "submission.txt"))
     return recs
 
+
+def recommender_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Let each recommender learn from earlier orders and count the customers who later order what it named."""
+    history, future = B.split_orders(table(spark, data_dir, "delivery_orders"))
+    future, pairs = checkpointed(future), I.interaction_matrix(history)
+    popular = R.most_ordered_vendor(history).first()
+    popular = popular.vendor_id if popular else None
+    model = spark.range(1).select(_choose_vendor(history, pairs, settings)).first()[0]
+    return (B.judged("popular", future, popular).unionByName(B.judged("model", future, model))
+            .unionByName(B.judged("personal", future, popular, I.customer_top_vendors(pairs, 1))))
+
+
+def latent_factor_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """New vendors for every customer from learned tastes; those without orders get the most ordered vendors.
+
+    How well this foretells later orders, learning from history only, is written as ``latent_factor_backtest``.
+    """
+    orders, customers = table(spark, data_dir, "delivery_orders"), table(spark, data_dir, "test_customers")
+    history, future = B.split_orders(orders)
+    popular = R.most_ordered_vendor(history).first()
+    first = N.latent_vendors(history, 1)
+    write_table(B.judged("latent", checkpointed(future), popular.vendor_id if popular else None, checkpointed(first)),
+                output_path(spark, data_dir, output_dir, "latent_factor_backtest"))
+    return N.latent_vendors(orders).unionByName(N.popular_for_newcomers(customers, orders, R.vendor_order_counts(orders)))
+
+
+def feature_based_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Recommend to each test location what customers of its kind order, and write the submission file.
+
+    How often that is right for training customers kept out of the learning is written as ``feature_based_holdout``.
+    """
+    t = {name: table(spark, data_dir, name) for name in INPUT_TABLES}
+    current = checkpointed(H.current_customers(t["train_customers"], t["test_customers"]))
+    clean = C.clean_customers(*(current.where(F.col("dataset") == name).drop("dataset", "versions") for name in ("train", "test")), settings)
+    described = {name: G.customer_features(clean.where(F.col("dataset") == name)) for name in ("train", "test")}
+
+    locations = t["train_locations"], t["test_locations"]
+    bounds = L.fit_bounds(L.stack_locations(*locations), settings)
+    clustered, areas = L.location_clusters(L.clean_locations(*locations, settings, bounds), settings)
+    ordered = t["delivery_orders"].select("customer_id", "vendor_id", F.col("LOCATION_NUMBER").alias("location_number")).distinct()
+    pairs = checkpointed(ordered.join(L.training_location_areas(clustered), ["customer_id", "location_number"], "left")
+                         .select("customer_id", "vendor_id", "area").distinct().join(described["train"], "customer_id"))
+
+    kept_out = F.crc32(F.col("customer_id").cast("binary")) % 5 == 0
+    held = pairs.where(kept_out)
+    named = _with_best(held.select("customer_id", *G.FEATURES).distinct(), G.segment_counts(pairs.where(~kept_out)))
+    write_table(B.judged("features", held.select("customer_id", "vendor_id").distinct(), None, named.select("customer_id", "vendor_id").distinct()),
+                output_path(spark, data_dir, output_dir, "feature_based_holdout"))
+
+    places = t["test_locations"].select("customer_id", "location_number", "latitude", "longitude")
+    inside = F.coalesce(bounds.inside(), F.lit(False)) if areas else F.lit(False)
+    requests = places.where(~inside).withColumn("area", F.lit(None).cast("int"))
+    if areas:
+        requests = requests.unionByName(L.assign_areas(places.where(inside), areas).withColumnRenamed("location_cluster", "area").select(requests.columns))
+    requests = checkpointed(requests.join(described["test"], "customer_id", "left"))
+    popular = R.most_ordered_vendor(t["delivery_orders"]).select("vendor_id").scalar()
+    recs = R.assign_vendor(_with_best(requests, G.segment_counts(pairs)), F.coalesce("vendor_id", popular))
+    write_text_file(R.submission_lines(recs), output_path(spark, data_dir, output_dir, "feature_based_submission.txt"))
+    return recs
+
+
+def _with_best(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` with the vendor that suits their features best."""
+    best = G.best_by_features(counts, rows).select(*(F.col(name).alias(f"_{name}") for name in G.FEATURES), "vendor_id")
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in G.FEATURES]
+    return rows.join(best, same, "left").drop(*(f"_{name}" for name in G.FEATURES))
