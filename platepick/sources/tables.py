@@ -74,14 +74,21 @@ def load_inputs(spark: SparkSession, data_dir: str, names: tuple[str, ...] | lis
     return {name: read_table(spark, data_dir, name, fmt) for name in names}
 
 
+def breaks_inside_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether any field of a CSV file or folder holds a line break: then some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV file, turning missing-value tokens into NULL.
 
     Every field is read as text, missing-value tokens become NULL, and declared
-    columns are then cast by header name (bad values give NULL). Undeclared
-    columns stay text.
+    columns are then cast by header name (bad values give NULL); a time without
+    a zone is in UTC. Undeclared columns stay text. A large file is read by many tasks, unless fields
+    hold line breaks: then only a whole file can be told into rows.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", breaks_inside_quotes(spark, path))
            .option("inferSchema", False).csv(path))
     declared = {f.name: f.dataType for f in (schema.fields if schema else [])}
     tokens = list(CSV_NULL_TOKENS)
@@ -90,6 +97,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
         c = F.col(f"`{name}`")
         c = F.when(c.isin(tokens), F.lit(None)).otherwise(c)
         want = declared.get(name)
+        if want == T.TimestampType():
+            c = F.when(c.rlike(r"\d(Z|[+-]\d\d:?\d\d)$") & c.contains(":"), c).otherwise(F.concat(c, F.lit("Z")))
         if want is not None and want != T.StringType():
             c = c.try_cast(want)
         cols.append(c.alias(name))

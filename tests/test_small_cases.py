@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platepick.config import AGE_EDGES, AGE_LABELS, DEFAULT
 from platepick.functions import expressions as X
+from platepick.jobs.exports import load_csv_exports
 from platepick.operators import aggregates as A
 from platepick.operators import ranking as R
 from platepick.plans import customers as C
@@ -17,7 +18,8 @@ from platepick.plans import interactions as I
 from platepick.plans import locations as L
 from platepick.plans import orders as O
 from platepick.plans import recommend as RC
-from platepick.sources.schemas import CUSTOMERS, LOCATIONS, ORDERS
+from platepick.sources.schemas import CUSTOMERS, LOCATIONS, ORDERS, SCHEMAS
+from platepick.sources.tables import MissingInputError, breaks_inside_quotes, read_csv_table
 
 APPROX = pytest.approx
 
@@ -231,3 +233,23 @@ def test_location_bounds_drop_nulls_and_outliers(spark):
     rejected = L.rejected_locations(train, test).collect()
     assert sorted((r["reason"], r["latitude"] or 0) for r in rejected) == [
         ("null_coordinate", 0), ("outside_bounds", 1.0), ("outside_bounds", 4.0)]
+
+
+@pytest.mark.parametrize("breaks", [True, False])
+def test_csv_exports_keep_every_character(spark, tmp_path, breaks):
+    # Made-up texts that a careless reader would change.
+    texts = ["007", " x ", 'say "hi", then', "back\\slash", "\\", "Café", "null ", "NULL", "", "a,b", "'", "#1", *(["two\nlines", "a\r\nb"] if breaks else [])]
+    (tmp_path / "part.csv").write_bytes(("vendor_tag_name,extra,id,created_at\n" + "".join(
+        '"{}",{},{},2024-01-01 00:00:00.000001\n'.format(t.replace('"', '""'), "nan", i) for i, t in enumerate(texts))).encode())
+    assert breaks_inside_quotes(spark, str(tmp_path / "part.csv")) == breaks
+    got = read_csv_table(spark, str(tmp_path / "part.csv"), SCHEMAS["merchants"]).orderBy("id").collect()
+    assert [r.vendor_tag_name for r in got] == [None if t in ("", "NULL") else t for t in texts]
+    assert {(r.extra, r.created_at.microsecond) for r in got} == {(None, 1)} and [r.id for r in got] == list(range(len(texts)))
+
+
+def test_missing_export_is_named(spark, sf0001, tmp_path):
+    for name in ("train_customers", "test_customers", "train_locations", "test_locations", "merchants"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.option("header", True).csv(str(tmp_path / f"{name}.csv"))
+    with pytest.raises(MissingInputError, match="delivery_orders.csv"):
+        load_csv_exports(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert not (tmp_path / "tables").exists()
