@@ -59,7 +59,12 @@ def gram_evidence(grams: DataFrame) -> DataFrame:
     ``grams`` has distinct ``gram`` of ``ORDER + 1`` characters with counts
     ``allowed`` and ``blocked``. Orders are added from the shortest up: each
     prediction is the counted share, smoothed towards that of the order below.
+    The larger class's counts are first scaled down to the total of the smaller
+    one: with more data it would else give less room to unseen spelling.
     """
+    total = grams.agg(F.sum("allowed"), F.sum("blocked")).first()
+    least = min(total[0] or 0, total[1] or 0)
+    grams = grams.select("gram", *((F.col(c) * (least / n if n else 0.0)).alias(c) for c, n in zip(("allowed", "blocked"), total)))
     sums = [F.sum(c).alias(c) for c in ("allowed", "blocked")]
     below = None
     for order in range(ORDER + 1):
@@ -84,7 +89,7 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], max
     one row for each with ``page_id``, ``host``, ``path``, ``rule`` (the longest
     that fits, or null), ``evidence`` (mean log-likelihood difference for each
     character of the whole url, positive for allowed spelling) and ``verdict``, ``allow`` or
-    ``block``. About ``max_wrong`` of the addresses that rules allow would be
+    ``block``. At most about ``max_wrong`` of the addresses that rules allow would be
     blocked by spelling alone. Null, malformed and repeated urls are judged like
     any other; without allowed addresses to calibrate on, the cutoff is zero.
     """
@@ -101,7 +106,9 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], max
         F.count_if(trains & F.col("allowed")).alias("allowed"), F.count_if(trains & ~F.col("allowed")).alias("blocked")), "grams"))
     scored = written(grams.join(model, "gram").groupBy("address")
                      .agg(F.first("allowed").alias("allowed"), F.first("held_out").alias("held_out"), F.avg("evidence").alias("evidence")), "scored-addresses")
-    cutoff = scored.where("held_out and allowed").agg(F.percentile_approx("evidence", max_wrong, 10_000)).first()[0] or 0.0
+    good, bad = scored.where("held_out").agg(*(F.percentile_approx(F.when(verdict, F.col("evidence")), share, 10_000) for verdict, share in (
+        (F.col("allowed"), max_wrong), (~F.col("allowed"), 1 - max_wrong)))).first()
+    cutoff = 0.0 if good is None or bad is None else min(good, (good + bad) / 2)
     by_spelling = F.when(F.col("evidence") < cutoff, "block").otherwise("allow")
     return (parsed.join(scored.select("address", "evidence"), "address")
             .select("page_id", "host", "path", "rule", "evidence",
