@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,18 @@ PASSAGE_WORDS = 40
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", ".", ",;:", "!", "?", "|", "#$%&*", "<>{}[]()\\/=+_^~`@", "'\"-")
 KIND_OF = bytes(next((i for i, kind in enumerate(KINDS) if chr(b) in kind), len(KINDS)) for b in range(256))
 HIDDEN = 16
+#: Runs of three bytes and pairs of neighbouring words, which carry the order of letters and words, are counted in so many hashed classes each.
+HASHED = 16
+MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+WIDTH = len(KINDS) + 3 + 2 * HASHED
+
+
+def hashed_shares(parts: list[np.ndarray], owner: np.ndarray, owners: int) -> np.ndarray:
+    """For each owner, the share of each hashed class among the runs that ``parts``, neighbours in order, make up."""
+    mixed = sum(part.astype(np.uint32) * factor for part, factor in zip(parts, MIX))
+    classes = (mixed ^ mixed >> np.uint32(15)) * MIX[0] >> np.uint32(32 - HASHED.bit_length() + 1)
+    counts = np.bincount(owner[:len(classes)] * HASHED + classes, minlength=owners * HASHED).reshape(owners, HASHED)
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
 def passages(text: bytes | None) -> np.ndarray:
@@ -35,9 +48,12 @@ def passages(text: bytes | None) -> np.ndarray:
     width = len(KINDS) + 1
     counts = np.bincount(np.repeat(np.arange(len(parts)) * width, lengths) + kinds, minlength=len(parts) * width)
     shares = counts.reshape(-1, width) / np.maximum(lengths, 1)[:, None]
+    codes, each = np.frombuffer(b"".join(parts), np.uint8), np.fromiter(map(crc32, words), np.uint32, len(words))
+    letters = hashed_shares([codes[:-2], codes[1:-1], codes[2:]], np.repeat(np.arange(len(parts)), lengths), len(parts))
+    pairs = hashed_shares([each[:-1], each[1:]], np.arange(len(words)) // PASSAGE_WORDS, len(parts))
     sizes = np.array([min(PASSAGE_WORDS, len(words) - at) for at in starts])
     distinct = [len(set(words[at:at + PASSAGE_WORDS])) for at in starts] / np.maximum(sizes, 1)
-    return np.column_stack([np.sqrt(shares), distinct, sizes / PASSAGE_WORDS]).astype(np.float32)
+    return np.column_stack([np.sqrt(shares), distinct, sizes / PASSAGE_WORDS, np.sqrt(letters), np.sqrt(pairs)]).astype(np.float32)
 
 
 @dataclass
@@ -77,17 +93,17 @@ class AttentionModel:
 
 def fit_attention(bags: list[np.ndarray], good: np.ndarray, prior: float, steps: int = 250) -> AttentionModel:
     """Fit to bags of passage features and document labels by Adam; ``prior`` is the share of good ones to expect."""
-    width = len(KINDS) + 3
     random = np.random.default_rng(0)
-    shapes = {"encode": (width, HIDDEN), "encode_bias": (HIDDEN,), "view": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN),
+    shapes = {"encode": (WIDTH, HIDDEN), "encode_bias": (HIDDEN,), "view": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN),
               "attend": (HIDDEN,), "score": (HIDDEN,), "bias": (1,)}
     weights = {name: random.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
     if not good.any() or good.all():
         weights["score"][:], weights["bias"][:] = 0, np.log(prior / (1 - prior))
-        return AttentionModel(np.zeros(width, np.float32), np.ones(width, np.float32), weights)
+        return AttentionModel(np.zeros(WIDTH, np.float32), np.ones(WIDTH, np.float32), weights)
     rows = np.concatenate(bags)
     starts = np.concatenate([[0], np.cumsum(list(map(len, bags)))[:-1]])
-    model = AttentionModel(rows.mean(axis=0), rows.std(axis=0) + 0.01, weights)
+    # Many hashed classes say little each, so they start with less influence.
+    model = AttentionModel(rows.mean(axis=0), (rows.std(axis=0) + 0.01) * np.where(np.arange(WIDTH) < WIDTH - 2 * HASHED, 1, 3).astype(np.float32), weights)
     first, second = ({name: np.zeros(shape) for name, shape in shapes.items()} for _ in range(2))
     for step in range(1, steps + 1):
         for name, slope in model.slopes(rows, starts, good).items():
