@@ -7,10 +7,12 @@ distinct fingerprints only, so exact copies cost nothing:
 1. A fingerprint is cut into ``max_bits + 3`` blocks. Two fingerprints within
    ``max_bits`` agree on at least three whole blocks, so they meet under at
    least one key made of three blocks. This loses no pair.
-2. Under each key, the Hamming distances of every fingerprint to a fixed set of
-   pivot fingerprints are tabulated. By the triangle inequality a pair whose
-   table rows differ by more than ``max_bits`` in any coordinate can't be
-   linked and is discarded; the few survivors are compared bit by bit.
+2. The Hamming distances of every distinct fingerprint to a fixed set of pivot
+   fingerprints are tabulated once and go with it to its keys. By the triangle
+   inequality a pair whose table rows differ by more than ``max_bits`` in any
+   coordinate can't be linked. A key's members are therefore ordered by their first
+   distance and only those near in it are looked at; the rest of the table discards
+   most of these, and the few survivors are compared bit by bit.
 3. A key emits links that connect its members, not all pairs among them: a
    member that is already connected is not compared again. Keys with more than
    ``GROUP_ROWS`` members are dealt out in pairs of slices, so no task holds an
@@ -20,6 +22,7 @@ distinct fingerprints only, so exact copies cost nothing:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -85,42 +88,59 @@ def block_keys(fingerprint: str, max_bits: int) -> Column:
     return F.array(*keys)
 
 
-def spanning_links(marks: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+def pivot_distances(fingerprint: str) -> list[Column]:
+    """Distances to all pivots, a byte each, packed into 64-bit integers of eight."""
+    packed = []
+    for start in range(0, len(PIVOTS), 8):
+        bytes_ = (F.shiftleft(F.bit_count(F.col(fingerprint).bitwiseXOR(F.lit(int(pivot)))).cast("bigint"), 8 * i)
+                  for i, pivot in enumerate(PIVOTS[start:start + 8].view(np.int64)))
+        packed.append(reduce(Column.bitwiseOR, bytes_).alias(f"pivots_{start // 8}"))
+    return packed
+
+
+def distance_table(packed: np.ndarray) -> np.ndarray:
+    """Rows of distances from the packed integers, one row of ``packed`` for each eight pivots."""
+    return np.ascontiguousarray(packed.T).view(np.int8).reshape(packed.shape[1], -1)
+
+
+def spanning_links(marks: np.ndarray, table: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Index pairs that connect all fingerprints joined by links of at most ``max_bits`` bits."""
-    table = np.bitwise_count(marks[:, None] ^ PIVOTS).astype(np.int8)
-    left = np.arange(1, len(marks))
-    open_, links = [0], []
-    while len(left):
-        if not open_:
-            open_, left = [int(left[0])], left[1:]
-            continue
-        at = open_.pop()
-        near = (np.abs(table[left] - table[at]) <= max_bits).all(axis=1)
-        near[near] = np.bitwise_count(marks[left[near]] ^ marks[at]) <= max_bits
-        found = left[near].tolist()
-        links += [(at, other) for other in found]
-        open_ += found
-        left = left[~near]
+    order = np.argsort(table[:, 0], kind="stable")
+    marks, table = marks[order], table[order]
+    first, left, links = table[:, 0].copy(), np.ones(len(marks), bool), []
+    for start in range(len(marks)):
+        open_ = [start] if left[start] else []
+        left[start] = False
+        while open_:
+            at = open_.pop()
+            low, high = np.searchsorted(first, first[at] - max_bits), np.searchsorted(first, first[at] + max_bits, side="right")
+            near = low + np.flatnonzero(left[low:high])
+            near = near[(np.abs(table[near] - table[at]) <= max_bits).all(axis=1)]
+            near = near[np.bitwise_count(marks[near] ^ marks[at]) <= max_bits]
+            left[near] = False
+            open_ += near.tolist()
+            links += [(order[at], order[other]) for other in near]
     return links
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all rows of ``distinct`` within ``max_bits`` of each other."""
-    keyed = distinct.select("fingerprint", F.explode(block_keys("fingerprint", max_bits)).alias("key"))
+    pivots = [f"pivots_{i}" for i in range(len(PIVOTS) // 8)]
+    keyed = distinct.select("fingerprint", *pivots, F.explode(block_keys("fingerprint", max_bits)).alias("key"))
     large = written(keyed.groupBy("key").count().where(F.col("count") > GROUP_ROWS)
                     .select("key", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("slices")), "large-keys")
     slices = F.coalesce("slices", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), slices).cast("int")
     others = F.when(slices == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), slices - 1), own))
-    dealt = (keyed.join(large, "key", "left").select("key", "fingerprint", own.alias("own"), F.explode(others).alias("other"))
+    dealt = (keyed.join(large, "key", "left").select("key", "fingerprint", *pivots, own.alias("own"), F.explode(others).alias("other"))
              .select(F.when(F.col("own") == F.col("other"), F.col("key"))
                      .otherwise(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).alias("key"),
-                     "fingerprint"))
+                     "fingerprint", *pivots))
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((2, 0), np.int64)
+        kept = np.empty((2 + len(pivots), 0), np.int64)
         for batch in batches:
-            rows = np.concatenate([kept, [batch["key"].to_numpy(), batch["fingerprint"].to_numpy()]], axis=1)
+            rows = np.concatenate([kept, [column.to_numpy() for column in batch.columns]], axis=1)
             whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
             yield links_of(rows[:, :whole])
             kept = rows[:, whole:]
@@ -130,15 +150,13 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
         """Links inside each run of equal keys; rows are ordered by key."""
         starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]]) if rows.shape[1] else np.empty(0, np.int64)
         sizes = np.diff(np.r_[starts, rows.shape[1]])
-        marks = rows[1].view(np.uint64)
+        marks, table = rows[1].view(np.uint64), distance_table(rows[2:])
         pairs = starts[sizes == 2]
-        apart = np.abs(np.bitwise_count(marks[pairs, None] ^ PIVOTS).astype(np.int8)
-                       - np.bitwise_count(marks[pairs + 1, None] ^ PIVOTS).astype(np.int8))
-        pairs = pairs[(apart <= max_bits).all(axis=1)]
+        pairs = pairs[(np.abs(table[pairs] - table[pairs + 1]) <= max_bits).all(axis=1)]
         pairs = pairs[np.bitwise_count(marks[pairs] ^ marks[pairs + 1]) <= max_bits]
         found = [np.stack([pairs, pairs + 1], axis=1)]
         for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            if links := spanning_links(marks[start:start + size], max_bits):
+            if links := spanning_links(marks[start:start + size], table[start:start + size], max_bits):
                 found.append(np.array(links) + start)
         a, b = rows[1][np.concatenate(found)].T
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -158,7 +176,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, max_bits:
     group whose ids are all null has a null component.
     """
     marked = written(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+                       .select("*", *pivot_distances("fingerprint")), "distinct-fingerprints")
     member = connected_components(linked_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     classes = distinct.join(member, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
