@@ -11,6 +11,7 @@ labelled pages of :mod:`platepick.llm.page_layouts` or on the caller's own.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -28,7 +29,7 @@ from platepick.llm.page_layouts import labelled_pages
 BLOCK_TAGS = frozenset("""address article aside blockquote body button center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header html label legend li main menu nav ol option p pre section select
     summary table tbody td textarea tfoot th thead tr ul""".split())
-#: Tags whose content is never text of the page.
+#: Tags whose content is never text of the page. Without an end tag it lasts until the next block.
 HIDDEN_TAGS = frozenset(("script", "style", "template", "noscript", "title", "svg", "iframe", "object"))
 #: Tags that a new one of their kind closes.
 SELF_CLOSING = frozenset(("p", "li", "dt", "dd", "td", "th", "tr", "option"))
@@ -58,6 +59,17 @@ class PageParser(HTMLParser):
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.hidden: str | None = None
+        #: End tags of hidden tags: those in the whole page, and those already met.
+        self.closers: dict[str, int] = {}
+        self.ended: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...>`` is a comment in HTML, whatever it says."""
+        return self.parse_bogus_comment(i, 0)
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HIDDEN_TAGS:
+            super().handle_startendtag(tag, attrs)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -67,9 +79,12 @@ class PageParser(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden:
+        if self.hidden and (self.closers[self.hidden] > self.ended[self.hidden] or tag not in BLOCK_TAGS):
             return
+        self.hidden = None
         if tag in HIDDEN_TAGS:
+            if tag not in self.closers:
+                self.closers[tag] = len(re.findall(f"</{tag}", self.rawdata, re.I))
             self.hidden = tag
         elif tag in BLOCK_TAGS:
             self.end_block()
@@ -84,6 +99,8 @@ class PageParser(HTMLParser):
             self.parts.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in HIDDEN_TAGS:
+            self.ended[tag] += 1
         if self.hidden:
             if tag == self.hidden:
                 self.hidden = None

@@ -14,9 +14,9 @@ from platepick.llm.common import written
 from platepick.llm.components import connected_components
 from platepick.llm.decontamination import benchmark_hits
 from platepick.llm.html_text import default_field, extract_main_text, page_blocks
-from platepick.llm.near_duplicates import near_duplicate_components, spanning_links
+from platepick.llm.near_duplicates import PIVOTS, distance_table, near_duplicate_components, pivot_distances, spanning_links
 from platepick.llm.page_layouts import labelled_pages
-from platepick.llm.passage_quality import score_quality, train_quality
+from platepick.llm.passage_quality import fit_attention, passages, score_quality, train_quality
 from platepick.llm.preferences import format_preferences
 from platepick.llm.quality_rules import certified, judge_documents
 from platepick.llm.token_files import read_token_files, write_token_files
@@ -65,12 +65,19 @@ def test_spanning_links_connect_what_all_pairs_do():
     centres = random.integers(0, 2**64, 6, np.uint64)
     marks = np.unique(np.repeat(centres, 20) ^ np.uint64(1) << random.integers(0, 12, 120).astype(np.uint64))
     reached = np.arange(len(marks))
-    for a, b in spanning_links(marks, 4):
+    table = np.bitwise_count(marks[:, None] ^ PIVOTS).astype(np.int8)
+    for a, b in spanning_links(marks, table, 4):
         reached[reached == reached[b]] = reached[a]
     near = np.bitwise_count(marks[:, None] ^ marks) <= 4
     assert (reached[:, None] == reached)[near].all() and len(set(reached)) == 6
 
 
+def test_pivot_distances_are_packed_in_order(spark):
+    marks = np.random.default_rng(3).integers(0, 2**64, 20, np.uint64)
+    rows = spark.createDataFrame([(int(m),) for m in marks.view(np.int64)], "mark long").select(*pivot_distances("mark")).collect()
+    assert (distance_table(np.array(rows, np.int64).T) == np.bitwise_count(marks[:, None] ^ PIVOTS)).all()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (None, 3), (5, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -156,6 +163,18 @@ def test_toxic_and_poor_texts_are_told_apart(spark):
     assert unlabelled.select(F.countDistinct("score")).first()[0] == 1
 
 
+def test_passages_with_the_same_letters_in_another_order():
+    # Made-up texts: good ones follow a word order, poor ones have the same words shuffled.
+    random = np.random.default_rng(0)
+    words = ["".join(random.choice(list("abcdefghijkl"), 5)) for _ in range(60)]
+    good = [[words[i] for i in np.cumsum(random.integers(1, 3, 120)) % 60] for _ in range(200)]
+    texts = good + [random.permutation(text).tolist() for text in good]
+    bags = [passages(" ".join(text).encode()) for text in texts]
+    model = fit_attention(bags[:150] + bags[200:350], np.arange(300) < 150, 0.5)
+    scores = [model.forward(bag, np.array([0]))["score"][0] for bag in bags[150:200] + bags[350:]]
+    assert np.mean((np.array(scores) > 0.5) == (np.arange(100) < 50)) > 0.9
+
+
 def test_long_clean_texts_meet_no_toxic_grams_by_chance(spark):
     # Made-up training texts; the long texts use other letters only.
     random = np.random.default_rng(5)
@@ -199,6 +218,20 @@ def test_odd_pages(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in got) == [(1, want, len(want))] * 2 + [(2, "", 0), (3, "", 0), (4, "", 0)]
 
 
+@pytest.mark.parametrize("odd", ["<![x]>", "<![ x ]>", "<![CDATA[x]>", "<![if IE]>", "<!x>", "<?x>", "</ >", "<svg><g>x", "<iframe>x", "<object data=y>x", "<svg/>",
+                                 "<noscript><p>x</p></noscript>", "<SVG><title>x</title></SVG>"])
+def test_odd_markup_hides_nothing_after_it(odd):
+    page = page_blocks(f"<div>{odd}<p>One text</p><p>Another</div>")
+    assert [block.text for block in page if block.text != "x"] == ["One text", "Another"]
+
+
+def test_no_string_stops_the_page_parser():
+    random = np.random.default_rng(2)
+    parts = ["<", ">", "!", "[", "]", "--", "/", "?", "&", "#", ";", "x", " ", "'", '"', "=", "p", "svg", "script", "title", "CDATA[", "DOCTYPE", "\n", "é", "\0", "9"]
+    for size in random.integers(1, 30, 20_000):
+        page_blocks("".join(random.choice(parts, size)))
+
+
 def test_urls_follow_rules_then_spelling(spark):
     urls = [f"http://good{i}.org/news/{i}" for i in range(60)] + [f"http://zzqq{i}.org/xx/{i}" for i in range(60)]
     urls += ["HTTP://A.Good1.ORG/x?y", "http://other.net/news/5", "http://zzqq7.net/xx/7", None, "no address", "http://other.net/news/5"]
@@ -240,3 +273,38 @@ def test_preferences_share_the_prompt(spark):
 def test_written_tables_keep_rows_and_types(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "a int, b array<string>")
     assert written(df, "table").collect() == df.collect()
+
+
+def plain_evidence(address, counted):
+    """Mean log-likelihood difference of an address, with the character models written out."""
+    least = min(map(len, counted))
+
+    def chance(gram, grams):
+        if not gram:
+            return 1 / 256
+        scale = least / len(grams)
+        seen, context = (scale * sum(g.endswith(gram) for g in grams), scale * sum(g[:-1].endswith(gram[:-1]) for g in grams))
+        return (seen + 4 * chance(gram[1:], grams)) / (context + 4)
+
+    marked = "^^^^" + address + "$"
+    grams = [marked[i:i + 5] for i in range(len(marked) - 4)]
+    return np.mean([np.log(chance(g, counted[0]) / chance(g, counted[1])) for g in grams])
+
+
+@pytest.mark.parametrize("allowed, blocked", [(120, 20), (20, 120)])
+def test_evidence_does_not_depend_on_class_sizes(spark, allowed, blocked):
+    # Made-up addresses; the neutral ones share nothing with either class but the start.
+    random = np.random.default_rng(4)
+
+    def name(letters):
+        return "".join(random.choice(list(letters), 8))
+
+    urls = [f"http://{name('abcdfi')}.org/{name('abcdfi')}" for _ in range(allowed)] + [f"http://{name('ghjklq')}.com/{name('ghjklq')}" for _ in range(blocked)]
+    neutral = [f"http://{name('uvwxyz')}.net/{name('uvwxyz')}" for _ in range(30)]
+    got = {r.page_id: r.evidence for r in judge_urls(spark.createDataFrame(list(enumerate(urls + neutral)), "page_id int, url string"), ["org/"], ["com/"]).collect()}
+    assert abs(np.mean([got[len(urls) + i] for i in range(30)])) < 0.15
+    held = set(r.page_id for r in spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").where("crc32(url) % 5 = 0").collect())
+    counted = [["^^^^" + u + "$" for i, u in enumerate(urls) if i not in held and u.split("/")[2].endswith(end)] for end in (".org", ".com")]
+    counted = [[u[i:i + 5] for u in side for i in range(len(u) - 4)] for side in counted]
+    for i in (0, len(urls) - 1, len(urls) + 3):
+        assert abs(got[i] - plain_evidence((urls + neutral)[i], counted)) < 1e-9
