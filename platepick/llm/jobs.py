@@ -108,8 +108,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data, with the number of plainly written finds of each kind."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     plain = F.filter("spans", lambda s: s["plain"])
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(span_list(plain).cast("binary"), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+    kinds = F.transform(plain, lambda s: s["kind"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(kinds, lambda found: found == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count_of, KINDS), F.sha2(span_list(plain).cast("binary"), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
 
 
 def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
