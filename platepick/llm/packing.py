@@ -16,26 +16,32 @@ on, whatever the corpus size:
 The plan is a short list of runs: so many pieces of one length, from this rank
 on, go to consecutive sequences at this offset. Pieces are numbered within
 their length by prefix sums over written partitions, and each finds its run.
+Only lengths and places are shuffled, never the tokens.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platepick.llm.common import map_batches, written
 from platepick.llm.tokens import ID, default_tokenizer_path, piece_ids
+from platepick.session import open_folder, scratch_path
 
 #: Rounds of the multiplicative weights, and how far one moves a price. Patterns, and so the plan,
 #: number at most ROUNDS times the capacity.
 ROUNDS, STEP = 80, 0.01
+#: Numbers from ``monotonically_increasing_id`` hold the partition above so many bits.
+PART_BITS = 33
 
 
 def token_pieces(docs: DataFrame, end_id: int, capacity: int, tokenizer_path: str | None = None) -> DataFrame:
@@ -212,5 +218,36 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         run = runs.value[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
         return [batch["place"], run[:, 2] + rank - run[:, 1], run[:, 3]]
 
-    places = written(map_batches(ranked, located, "place bigint, sequence_id bigint, offset bigint"), "piece-places")
-    return placed.join(places, "place").drop("place")
+    part = F.shiftright("place", PART_BITS).alias("part")
+    places = scratch_path(pieces.sparkSession, "piece-places")
+    (map_batches(ranked, located, "place bigint, sequence_id bigint, offset bigint").select("*", part)
+     .repartition("part").sortWithinPartitions("part", "place").write.partitionBy("part").parquet(places))
+    found = placed.withColumn("found", found_place(places)(F.col("place")))
+    return found.select(*(F.col(f"`{name}`") for name in pieces.columns), "found.sequence_id", "found.offset")
+
+
+@lru_cache(maxsize=1)
+def part_places(folder: str, part: int) -> tuple[np.ndarray, ...]:
+    """The pieces that one task wrote, in order, with their sequences and offsets."""
+    store, at = open_folder(folder)
+    table = parquet.read_table(f"{at}/part={part}", filesystem=store, partitioning=None)
+    return tuple(table[name].to_numpy() for name in ("place", "sequence_id", "offset"))
+
+
+def found_place(folder: str) -> Callable[[Column], Column]:
+    """Column function from a piece's ``place`` to its sequence and offset, looked up in ``folder``.
+
+    The pieces that one task wrote lie in one part of the folder. Whoever reads them reads that part
+    too, so pieces are never shuffled with all that they hold.
+    """
+    def look_up(places: pa.Array) -> pa.Array:
+        wanted = places.to_numpy()
+        found = np.empty((2, len(wanted)), np.int64)
+        for part in np.unique(wanted >> PART_BITS).tolist():
+            own = wanted >> PART_BITS == part
+            known, *values = part_places(folder, part)
+            at = np.searchsorted(known, wanted[own])
+            found[:, own] = [value[at] for value in values]
+        return pa.StructArray.from_arrays(list(map(pa.array, found)), ["sequence_id", "offset"])
+
+    return F.arrow_udf(look_up, "struct<sequence_id:bigint,offset:bigint>")
