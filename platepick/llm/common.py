@@ -44,6 +44,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence], s
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 yield record_batch(function(batch.slice(at, BATCH_ROWS)), target)
+        # Workers wait for the next stage with what they hold, so they hand back what is free.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

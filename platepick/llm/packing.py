@@ -44,21 +44,22 @@ ROUNDS, STEP = 80, 0.01
 PART_BITS = 33
 
 
-def token_pieces(docs: DataFrame, end_id: int, capacity: int, tokenizer_path: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, end_id: int, capacity: int, tokenizer_path: str | None = None, remembered: int = 250_000) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each
     document ends with ``end_id``; a null or empty text is just that. Returns
     ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). Only the last piece
-    of a document may be shorter than ``capacity``.
+    of a document may be shorter than ``capacity``. Each worker remembers the ids of up to twice
+    ``remembered`` words: fewer take less memory and more time.
     """
     path = tokenizer_path or default_tokenizer_path()
     end = np.array([end_id], ID).tobytes()
     size = capacity * ID.itemsize
 
     def pieces(batch: pa.RecordBatch) -> list:
-        encode = piece_ids(path).encode
+        encode = piece_ids(path, remembered).encode
         rows, numbers, parts = [], [], []
         for row, text in enumerate(batch["text"]):
             ids = encode(text.as_py()) + end

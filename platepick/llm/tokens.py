@@ -82,9 +82,9 @@ class PieceIds(dict):
 
 
 @lru_cache(maxsize=1)
-def piece_ids(tokenizer_path: str) -> PieceIds:
+def piece_ids(tokenizer_path: str, limit: int = 250_000) -> PieceIds:
     """The worker's own memory of pieces, kept between its tasks."""
-    return PieceIds(tokenizer_path)
+    return PieceIds(tokenizer_path, limit)
 
 
 def vocabulary_size(tokenizer_path: str) -> int:
