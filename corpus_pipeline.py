@@ -83,7 +83,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A null or empty text is one end token; repeated rows are packed each time.
     """
-    return pack(token_pieces(docs, end_id=0, capacity=SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return pack(token_pieces(docs, end_id=0, capacity=SEQUENCE_TOKENS, remembered=80_000), SEQUENCE_TOKENS)
 
 
 STAGES = [
