@@ -87,3 +87,12 @@ def test_newcomers_get_the_most_ordered_vendors(spark, sf0001, tmp_path):
     assert new.count() == 5 * ids and new.select("rank", "vendor_id").distinct().count() == 5
     assert got.join(orders, ["customer_id", "vendor_id"], "left_semi").count() == 0
     assert spark.read.parquet(str(tmp_path / "latent_factor_backtest")).first().customers > 0
+
+
+def test_requests_without_locations_keep_repeated_customers(spark, sf0001, tmp_path):
+    for name in INPUT_TABLES:
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (rows.limit(3).unionByName(rows.limit(1)) if name == "test_customers" else rows.limit(200)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = JR.recommend_vendors(spark, str(tmp_path), str(tmp_path / "out"), use_test_locations=False)
+    want = JR.fallback_request_grid(spark, str(tmp_path))
+    assert got.count() == 28 and got.select("customer_id", "location_number").exceptAll(want).count() == 0
