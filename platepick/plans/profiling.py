@@ -53,9 +53,18 @@ def column_catalog(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return spark.createDataFrame(rows, schema)
 
 
+def column_moments(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Count, mean, standard deviation and range of each numeric column, from one aggregate over the rows as they are."""
+    measures = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    wide = df.agg(*[F.struct(F.lit(c).alias("column_name"), *[
+        measure(_quoted(c).cast("double")).alias(name) for name, measure in measures.items()]).alias(f"_{i}")
+        for i, c in enumerate(columns)])
+    return wide.select(F.inline(F.array(*wide.columns)))
+
+
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: count; moments and exact quartiles for numbers; unique, top, freq otherwise."""
-    numeric_parts, other_parts = [], []
+    numeric_parts, moment_parts, other_parts = [], [], []
     for name, df in tables.items():
         nums = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
         others = [f for f in df.schema.fields if not isinstance(f.dataType, NUMERIC)]
@@ -63,6 +72,7 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             numeric_parts.append(df.select(F.explode(F.array(*[
                 F.struct(F.lit(c).alias("column_name"), _quoted(c).cast("double").alias("value"))
                 for c in nums])).alias("p")).select(F.lit(name).alias("table_name"), "p.*"))
+            moment_parts.append(column_moments(df, nums).select(F.lit(name).alias("table_name"), "*"))
         if others:
             def as_text(f: T.StructField) -> Column:
                 c = _quoted(f.name)
@@ -81,13 +91,9 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     result = []
     if numeric_parts:
         long = _union_all(numeric_parts)
-        moments = long.groupBy(*keys).agg(
-            F.count("value").alias("count"), F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-            F.max("value").alias("max"))
         quartiles = exact_quantile_columns(long, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"],
                                            by=keys)
-        result.append(moments.join(quartiles, keys, "left").select(
+        result.append(_union_all(moment_parts).join(quartiles, keys, "left").select(
             *keys, F.col("count").cast("long"), "mean", "std", "min", "q25", "q50", "q75", "max",
             F.lit(None).cast("long").alias("unique"), F.lit(None).cast("string").alias("top"),
             F.lit(None).cast("long").alias("freq")))
@@ -191,17 +197,16 @@ def order_summary(orders: DataFrame) -> DataFrame:
     """Rows, distinct customers and vendors, orders per customer and order value figures."""
     # Rows per customer feed both the mean/max and the median: written once.
     per_customer = checkpointed(group_sizes(orders, "customer_id"))
-    pc = per_customer.agg(F.avg("size").alias("m"), F.max("size").alias("x"))
-    pc_packed = pc.select(F.struct("m", "x").alias("p")).select("p").scalar()
+    pc = per_customer.agg(F.avg("size").alias("m"), F.max("size").alias("x"), F.count("customer_id").alias("c"))
+    pc_packed = pc.select(F.struct("m", "x", "c").alias("p")).select("p").scalar()
     median_orders = exact_quantile_value(per_customer, "size", 0.5)
     median_value = exact_quantile_value(orders, "grand_total", 0.5)
     return orders.agg(
         F.count(F.lit(1)).cast("long").alias("order_rows"),
-        F.count_distinct("customer_id").cast("long").alias("customers"),
         F.count_distinct("vendor_id").cast("long").alias("vendors"),
         F.avg("grand_total").alias("mean_order_value"),
         F.max("grand_total").alias("max_order_value")).select(
-        "order_rows", "customers", "vendors",
+        "order_rows", pc_packed.getField("c").cast("long").alias("customers"), "vendors",
         pc_packed.getField("m").alias("mean_orders_per_customer"),
         median_orders.alias("median_orders_per_customer"),
         pc_packed.getField("x").cast("long").alias("max_orders_per_customer"),
@@ -248,9 +253,10 @@ def key_insights(train_customers: DataFrame, test_customers: DataFrame,
     """One row of headline figures across the tables."""
     def n(df: DataFrame) -> Column:
         return df.select(F.count(F.lit(1))).scalar()
-    order_stats = orders.agg(F.count(F.lit(1)).alias("r"), F.count_distinct("customer_id").alias("c"),
-                             F.count_distinct("vendor_id").alias("v"))
-    o = order_stats.select(F.struct("r", "c", "v").alias("p")).select("p").scalar()
+    # Two distinct counts in one aggregate would copy every order row; each reads one column instead.
+    order_stats = orders.agg(F.count(F.lit(1)).alias("r"), F.count_distinct("customer_id").alias("c"))
+    o = order_stats.select(F.struct("r", "c").alias("p")).select("p").scalar()
+    vendors_ordered_from = orders.agg(F.count_distinct("vendor_id")).scalar()
     loc_stats = train_locations.agg(F.count(F.lit(1)).alias("r"),
                                     F.count_distinct("customer_id").alias("c"))
     lo = loc_stats.select(F.struct("r", "c").alias("p")).select("p").scalar()
@@ -260,7 +266,7 @@ def key_insights(train_customers: DataFrame, test_customers: DataFrame,
         n(test_customers).cast("long").alias("test_customers"),
         safe_divide(o.getField("r"), o.getField("c")).alias("avg_orders_per_customer"),
         safe_divide(lo.getField("r"), lo.getField("c")).alias("avg_locations_per_customer"),
-        o.getField("v").cast("long").alias("vendors_ordered_from"),
+        vendors_ordered_from.cast("long").alias("vendors_ordered_from"),
         n(merchants).cast("long").alias("vendors_listed"))
 
 

@@ -19,7 +19,9 @@ from platepick.plans import locations as L
 from platepick.plans import orders as O
 from platepick.plans import recommend as RC
 from platepick.sources.schemas import CUSTOMERS, LOCATIONS, ORDERS, SCHEMAS
+from platepick.sources.sinks import write_text_file
 from platepick.sources.tables import MissingInputError, breaks_inside_quotes, read_csv_table
+from platepick.streaming.orders import row_digest
 
 APPROX = pytest.approx
 
@@ -253,3 +255,30 @@ def test_missing_export_is_named(spark, sf0001, tmp_path):
     with pytest.raises(MissingInputError, match="delivery_orders.csv"):
         load_csv_exports(spark, str(tmp_path), str(tmp_path / "tables"))
     assert not (tmp_path / "tables").exists()
+
+
+def test_text_file_is_written_in_parts_side_by_side(spark, tmp_path):
+    """Many parts with lines of different byte lengths end up in order, and a rerun replaces the file."""
+    path = tmp_path / "out" / "lines.txt"
+    lines = spark.range(5000).repartition(7).select(
+        F.col("id").alias("line_no"), F.concat(F.lit("é" * 3), F.repeat(F.lit("x"), (F.col("id") % 11).cast("int")), F.col("id")).alias("line"))
+    for kept in (5000, 3):
+        write_text_file(lines.where(F.col("line_no") < kept), str(path))
+        assert path.read_text(encoding="utf-8") == "".join(f"ééé{'x' * (i % 11)}{i}\n" for i in range(kept))
+    write_text_file(lines.limit(0), str(path))
+    assert path.read_bytes() == b""
+    assert [f.name for f in path.parent.iterdir()] == ["lines.txt"]
+
+
+def test_usual_vendor_and_location_skip_nulls_and_settle_ties(spark):
+    rows = [dict(order_id=i, customer_id=c, vendor_id=v, LOCATION_NUMBER=n, grand_total=1.0) for i, (c, v, n) in enumerate([
+        ("A", None, 2), ("A", None, 2), ("A", 9, 1), ("A", 7, 1), ("B", None, None), ("C", 10, None), ("C", 10, 0), ("C", 2, 5)])]
+    stats = by_key(O.customer_order_stats(orders_frame(spark, rows)), "customer_id")
+    assert {c: (r["unique_vendors"], r["favorite_vendor"], r["primary_location"]) for c, r in stats.items()} == {
+        "A": (2, 7, 1), "B": (0, -1, 0), "C": (2, 10, 0)}
+
+
+def test_row_digests_tell_apart_texts_that_hold_separators(spark):
+    rows = [("a\x01vb", "c"), ("a", "b\x01vc"), ("a1:b", "c"), ("a", "1:bc"), (None, "-"), ("-", None), (None, None), ("", "")]
+    frame = spark.createDataFrame(rows, "x string, y string")
+    assert frame.select(row_digest(frame.schema)).distinct().count() == len(rows)
