@@ -15,7 +15,7 @@ import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from platepick.session import open_folder, scratch_path
 
@@ -36,10 +36,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
-    """Read a written table; a CSV one with ``schema``, so that text made of digits stays text."""
+    """Read a written table; a CSV one with ``schema``, or with guessed types, but customer ids always as text."""
     if fmt == "csv":
         reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-        return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
+        if schema is None:
+            guessed = reader.option("inferSchema", True).csv(path).schema
+            schema = StructType([StructField(f.name, StringType() if f.name == "customer_id" else f.dataType) for f in guessed])
+        return reader.schema(schema).csv(path)
     return spark.read.parquet(path)
 
 

@@ -19,7 +19,7 @@ from platepick.plans import locations as L
 from platepick.plans import orders as O
 from platepick.plans import recommend as RC
 from platepick.sources.schemas import CUSTOMERS, LOCATIONS, ORDERS, SCHEMAS
-from platepick.sources.sinks import write_text_file
+from platepick.sources.sinks import read_feature_tables, write_feature_tables, write_text_file
 from platepick.sources.tables import MissingInputError, breaks_inside_quotes, read_csv_table
 from platepick.streaming.orders import row_digest
 
@@ -282,3 +282,11 @@ def test_row_digests_tell_apart_texts_that_hold_separators(spark):
     rows = [("a\x01vb", "c"), ("a", "b\x01vc"), ("a1:b", "c"), ("a", "1:bc"), (None, "-"), ("-", None), (None, None), ("", "")]
     frame = spark.createDataFrame(rows, "x string, y string")
     assert frame.select(row_digest(frame.schema)).distinct().count() == len(rows)
+
+
+def test_customer_ids_of_digits_keep_leading_zeros_in_csv_feature_tables(spark, tmp_path):
+    table = spark.createDataFrame([("007", 1, 0.5), ("010", 2, None)], "customer_id string, order_count int, avg_rating double")
+    write_feature_tables({"interaction_matrix": table}, str(tmp_path), fmt="csv")
+    back = read_feature_tables(spark, str(tmp_path), fmt="csv", names=("interaction_matrix",))["interaction_matrix"]
+    assert back.schema == table.schema
+    assert sorted(map(tuple, back.collect())) == [("007", 1, 0.5), ("010", 2, None)]
