@@ -45,6 +45,18 @@ def test_areas_are_a_kmeans_fixed_point(clustered):
         assert len(centres) == k
 
 
+@pytest.mark.parametrize("spots", [3, 5, 9])
+def test_no_area_stays_empty(spark, spots):
+    # Most points share one place, and all centres start there.
+    rows = [(0.0, 0.0)] * 50 + [(float(i), float(i * i)) for i in range(spots)]
+    points = spark.createDataFrame(rows, "latitude double, longitude double")
+    centres = L.fill_areas(points, [(0.0, 0.0)] * 5, 5)
+    nearest = [min(range(len(centres)), key=lambda i: np.hypot(*np.subtract(row, centres[i]))) for row in rows]
+    assert len(set(nearest)) == len(centres) == min(5, spots)
+    for i, centre in enumerate(centres):
+        assert np.allclose(centre, np.mean([row for row, area in zip(rows, nearest) if area == i], axis=0))
+
+
 def test_empty_points_give_empty_areas(spark):
     empty = spark.createDataFrame([], "dataset string, customer_id string, location_number long, "
                                       "location_type_clean string, latitude double, longitude double")
