@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|{role}|>\n", "<|end|>\n"
 
 
+def unmarked(text: str) -> Column:
+    """A text that can't hold a turn's marks: ``<|`` gets a backslash inside, as does ``<\\|``, so taking one out restores it."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<\\$1|")
+
+
 def turns_of(conversations: DataFrame, name: str) -> DataFrame:
     """One row for each ``pair_id`` with its turns in order, as structs of role and text."""
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct("turn", unmarked("role").alias("role"), unmarked("text").alias("text"))
     ordered = F.expr("transform(array_sort(turns), t -> struct(t.role as role, t.text as text))")
     return conversations.groupBy("pair_id").agg(F.collect_list(turn).alias("turns")).select("pair_id", ordered.alias(name))
 
@@ -47,7 +52,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     ``rejected_learned`` (spans to learn). Pairs with only one side, or whose
     sides are equal, have nothing to compare and are left out; if one side is
     the other's beginning, its completion is empty. Turns of one number are
-    ordered by role and text.
+    ordered by role and text. Turn marks inside a text are written so that they
+    don't read as marks.
     """
     pairs = turns_of(chosen, "a").join(turns_of(rejected, "b"), "pair_id")
     differs = "filter(sequence(0, least(size(a), size(b))), i -> not (get(a, i) <=> get(b, i)))"
