@@ -57,6 +57,20 @@ def test_no_area_stays_empty(spark, spots):
         assert np.allclose(centre, np.mean([row for row, area in zip(rows, nearest) if area == i], axis=0))
 
 
+def test_centres_settle_without_a_pass_over_all_points_for_every_move(spark):
+    pts = np.random.default_rng(7).random((20_000, 2))
+    points = spark.createDataFrame(pts.tolist(), "latitude double, longitude double").cache()
+    group = "settle-areas"
+    spark.sparkContext.setJobGroup(group, "areas")
+    try:
+        centres = np.array(L.fill_areas(points, [(i / 100, i / 200) for i in range(8)], 8))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 60
+    nearest = ((pts[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centres, [pts[nearest == i].mean(axis=0) for i in range(8)], atol=1e-10)
+
+
 def test_empty_points_give_empty_areas(spark):
     empty = spark.createDataFrame([], "dataset string, customer_id string, location_number long, "
                                       "location_type_clean string, latitude double, longitude double")
