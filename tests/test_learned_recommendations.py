@@ -41,6 +41,30 @@ def test_latent_vendors_stay_in_their_group(spark, groups, vendors):
     assert all(by_rank[c, rank] >= by_rank[c, rank + 1] for c in own for rank in range(1, 5))
 
 
+def test_best_new_vendors_are_exact_without_scoring_all(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    tastes, vectors = random.random((40, 4)).astype("float32"), (random.random((300, 4)) / np.arange(1, 301)[:, None]).astype("float32")
+    own = [sorted({int(v) for v in random.integers(0, 30 if i % 2 else 300, i)}) for i in range(39)] + [list(range(298))]
+    schema = "id int, features array<float>"
+    customers = spark.createDataFrame([(i, t.tolist(), o) for i, (t, o) in enumerate(zip(tastes, own))], schema + ", own array<int>")
+    vendors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], schema)
+    got = {(r.customer, r.rank): r.vendor for r in N.best_new_vendors(customers, vendors, 5, 7).collect()}
+    scores = tastes @ vectors.T
+    want = {(i, rank): v for i in range(40) for rank, v in enumerate([v for v in np.argsort(-scores[i]) if v not in own[i]][:5], 1)}
+    assert got == want and len(got) == 39 * 5 + 2
+    # Far vendors can't matter to customers who know few: their vectors are never read.
+    read, blocks = spark.sparkContext.accumulator(0), N.vendor_blocks
+
+    def counted(folder, size):
+        for block in blocks(folder, size):
+            read.add(len(block[0]))
+            yield block
+
+    monkeypatch.setattr(N, "vendor_blocks", counted)
+    N.best_new_vendors(customers.where("id < 5").coalesce(1), vendors, 5, 7).collect()
+    assert 0 < read.value < 4 * 150
+
+
 def test_latent_vendors_of_few_orders(spark):
     assert N.latent_vendors(spark.createDataFrame([], PAIR)).count() == 0
     got = N.latent_vendors(spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 3)], PAIR)).collect()
