@@ -139,3 +139,15 @@ def test_subtotals_differ_from_null_values(spark):
     assert rows[None, month, None, True, False, False] == (1, 5.0) and rows["Sweets", month, 2, False, False, False] == (1, 0.0)
     assert got.groupBy("all_categories", "all_months", "all_payment_modes").agg(F.sum("orders").alias("n")).where("n = 3").count() == 8
     assert A.revenue_subtotals(orders.where("false"), merchants).count() == 0
+
+
+def test_order_time_features_carry_only_needed_columns(spark, monkeypatch):
+    folded = {}
+    monkeypatch.setattr(H, "fold_earlier", lambda df, by, *args, **kw: folded.setdefault(tuple(by), df.columns) and fold_earlier(df, by, *args, **kw))
+    day = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 3)]
+    orders = spark.createDataFrame([(1, "a", 7, day[0], 5.0), (2, "a", 7, day[1], 6.0), (3, "b", 7, day[1], None)],
+                                   "order_id long, customer_id string, vendor_id long, created_at timestamp, grand_total double")
+    got = sorted(tuple(r)[0:1] + tuple(r)[4:] for r in H.order_time_features(orders).collect())
+    assert got == [(1, 0, 0.0, None, 0, 0), (2, 1, 5.0, 2.0, 1, 1), (3, 0, 0.0, None, 0, 1)]
+    assert folded == {("customer_id",): ["customer_id", "created_at", "_n", "_spent"], ("vendor_id",): ["vendor_id", "created_at", "_n"],
+                      ("customer_id", "vendor_id"): ["customer_id", "vendor_id", "created_at", "_n"]}
