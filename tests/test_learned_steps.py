@@ -110,6 +110,23 @@ def test_no_training_rows_means_no_model(spark):
     assert R.fit_score_model(empty) is None
 
 
+def test_trees_draw_rows_with_replacement_and_learn_from_few_cells(spark):
+    rows = spark.range(20_000).select((F.col("id") % 4).alias("cell"), (F.col("id") % 4 * 0.5).alias("label"), F.xxhash64("id").alias("draw"))
+    drawn = R.bootstrap_cells(rows.repartition(7), 30).toPandas().sort_values(["tree", "cell"], ignore_index=True)
+    assert len(drawn) == 30 * 4 and (drawn["label"] == drawn["cell"] * 0.5).all()
+    # Each of 5,000 rows is drawn Poisson(1) times, so their sums vary by about 71 from tree to tree.
+    assert abs(drawn["weight"].mean() - 5_000) < 40 and 50 < drawn["weight"].std() < 95
+    assert abs(drawn.pivot(index="cell", columns="tree", values="weight").corr().to_numpy()[np.triu_indices(30, 1)].mean()) < 0.2
+    again = R.bootstrap_cells(rows.orderBy(F.desc("id")), 30).toPandas().sort_values(["tree", "cell"], ignore_index=True)
+    assert drawn.equals(again)
+
+
+def test_split_points():
+    assert R.split_points(np.array([1.0, 1, 2, 4]), 32) == [-np.inf, 1.5, 3, np.inf]
+    assert R.split_points(np.array([5.0]), 32) == [-np.inf, 5, np.inf]
+    assert R.split_points(np.repeat(np.arange(100.0), 3), 4) == [-np.inf, 24.5, 49.5, 74.5, np.inf]
+
+
 def test_recommendation_is_one_top_vendor_per_request(spark, sf0001, tmp_path):
     recs = JR.recommend_vendors(spark, sf0001, output_dir=str(tmp_path))
     requests = tables(spark, sf0001, "test_locations")["test_locations"].count()
