@@ -151,3 +151,18 @@ def test_order_time_features_carry_only_needed_columns(spark, monkeypatch):
     assert got == [(1, 0, 0.0, None, 0, 0), (2, 1, 5.0, 2.0, 1, 1), (3, 0, 0.0, None, 0, 1)]
     assert folded == {("customer_id",): ["customer_id", "created_at", "_n", "_spent"], ("vendor_id",): ["vendor_id", "created_at", "_n"],
                       ("customer_id", "vendor_id"): ["customer_id", "vendor_id", "created_at", "_n"]}
+
+
+def test_lists_become_rows_only_in_the_tasks_that_use_them(spark, capsys):
+    pairs = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)], "customer_id string, vendor_id long")
+    similar = S.similar_vendors(pairs).cache()
+    found = S.collaborative_recommendations(pairs, similar)
+    assert [tuple(row)[:3] for row in found.collect()] == [("a", 1, 3)]
+    S.collaborative_recommendations(pairs, similar).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate inline") < plan.index("Exchange")
+    # Even a few short lists of vendors are dealt to all tasks before each makes its many pairs.
+    pairs = spark.createDataFrame([(f"c{i}", v) for i in range(40) for v in (i, i + 1, i + 2)], "customer_id string, vendor_id long")
+    S.common_customers(pairs).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan[plan.index("posexplode"):plan.index("count(1)", plan.index("posexplode"))]
