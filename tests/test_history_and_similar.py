@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from platepick.functions.expressions import row_hashes
 from platepick.operators.timeline import fold_earlier, join_latest
 from platepick.plans import analytics as A
 from platepick.plans import delivery as D
@@ -166,3 +167,10 @@ def test_lists_become_rows_only_in_the_tasks_that_use_them(spark, capsys):
     S.common_customers(pairs).explain()
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_NUM" in plan[plan.index("posexplode"):plan.index("count(1)", plan.index("posexplode"))]
+
+
+def test_row_hashes_tell_apart_rows_that_differ_in_where_values_are_missing(spark):
+    rows = [(None, 1.0, "a", None), (1.0, None, "a", None), (1.0, None, None, "a"), (0.0, 1.0, "", None), (-0.0, 1.0, "", None), (0.0, 1.0, None, "")]
+    df = spark.createDataFrame(rows, "x double, y double, s string, t string")
+    assert df.select(*row_hashes(df.columns)).distinct().count() == df.distinct().count() == 5
+    assert df.select(row_hashes(df.columns)[0]).distinct().count() == df.select(row_hashes(df.columns)[1]).distinct().count() == 5
