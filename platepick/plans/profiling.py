@@ -62,57 +62,58 @@ def column_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*wide.columns)))
 
 
+def _frequencies(values: DataFrame) -> DataFrame:
+    """Per ``_column`` the non-NULL values, the different ones, and the most frequent one with its count, ties to the smallest.
+
+    Values that occur equally often are folded first, so that all but a few rows are gone before tops are compared.
+    """
+    counts = values.groupBy("_column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    alike = counts.groupBy("_column", "_n").agg(F.count("value").alias("_values"), F.min("value").alias("_first"))
+    top = F.min(F.when(F.col("_values") > 0, F.struct((-F.col("_n")).alias("n"), F.col("_first").alias("v"))))
+    return alike.groupBy("_column").agg(F.sum(F.col("_n") * F.col("_values")).alias("count"), F.sum("_values").alias("unique"), top.alias("_top")).select(
+        "_column", "count", "unique", F.col("_top.v").alias("top"), (-F.col("_top.n")).alias("freq"))
+
+
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: count; moments and exact quartiles for numbers; unique, top, freq otherwise."""
-    numeric_parts, moment_parts, other_parts = [], [], []
+    """Per column: count; moments and exact quartiles for numbers; unique, top, freq otherwise.
+
+    Values are counted under the number of their column, and times as numbers too, as tasks hold one row for each different value.
+    """
+    names: list[Column] = []
+    numbers, moments, times, texts = [], [], [], []
     for name, df in tables.items():
-        nums = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
-        others = [f for f in df.schema.fields if not isinstance(f.dataType, NUMERIC)]
+        def unpivoted(fields: list[T.StructField], value) -> DataFrame:
+            first = len(names)
+            names.extend(F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name")) for f in fields)
+            return df.select(F.inline(F.array(*[F.struct(F.lit(first + i).alias("_column"), value(_quoted(f.name)).alias("value"))
+                                                for i, f in enumerate(fields)])))
+        nums = [f for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
+        stamps = [f for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
+        others = [f for f in df.schema.fields if f not in nums and f not in stamps]
         if nums:
-            numeric_parts.append(df.select(F.explode(F.array(*[
-                F.struct(F.lit(c).alias("column_name"), _quoted(c).cast("double").alias("value"))
-                for c in nums])).alias("p")).select(F.lit(name).alias("table_name"), "p.*"))
-            moment_parts.append(column_moments(df, nums).select(F.lit(name).alias("table_name"), "*"))
+            numbers.append(unpivoted(nums, lambda c: c.cast("double")))
+            moments.append(column_moments(df, [f.name for f in nums]).select(F.lit(name).alias("table_name"), "*"))
+        if stamps:
+            times.append(unpivoted(stamps, lambda c: F.unix_micros(c.cast("timestamp"))))
         if others:
-            def as_text(f: T.StructField) -> Column:
-                c = _quoted(f.name)
-                if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-                    micros = F.lpad(F.pmod(F.unix_micros(c.cast("timestamp")), F.lit(1000000))
-                                    .cast("string"), 6, "0")
-                    return F.when(c.isNotNull(), F.concat(utc_text(c), F.lit("."), micros))
-                return c.cast("string")
-            kinds = {f.name: isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))
-                     for f in others}
-            other_parts.append(df.select(F.explode(F.array(*[
-                F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"),
-                         F.lit(kinds[f.name]).alias("is_time")) for f in others])).alias("p")
-            ).select(F.lit(name).alias("table_name"), "p.*"))
+            texts.append(unpivoted(others, lambda c: c.cast("string")))
+
+    def named(df: DataFrame) -> DataFrame:
+        return df.select(F.array(*names)[F.col("_column")].alias("_name"), "*").select("_name.*", *(c for c in df.columns if c != "_column"))
+
     keys = ["table_name", "column_name"]
     result = []
-    if numeric_parts:
-        long = _union_all(numeric_parts)
-        quartiles = exact_quantile_columns(long, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"],
-                                           by=keys)
-        result.append(_union_all(moment_parts).join(quartiles, keys, "left").select(
+    if numbers:
+        quartiles = named(exact_quantile_columns(_union_all(numbers), "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=["_column"]))
+        result.append(_union_all(moments).join(quartiles, keys, "left").select(
             *keys, F.col("count").cast("long"), "mean", "std", "min", "q25", "q50", "q75", "max",
             F.lit(None).cast("long").alias("unique"), F.lit(None).cast("string").alias("top"),
             F.lit(None).cast("long").alias("freq")))
-    if other_parts:
-        long = _union_all(other_parts)
-        counts = long.groupBy(*keys, "value", "is_time").agg(F.count(F.lit(1)).alias("_n"))
-        summary = counts.groupBy(*keys).agg(
-            F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))).alias("count"),
-            F.count("value").alias("unique"),
-            F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("_n")).alias("n"),
-                                                               F.col("value").alias("v"),
-                                                               F.col("is_time").alias("t"))))
-            .alias("_top"))
-        top = F.when(F.col("_top.t"), F.substring(F.col("_top.v"), 1, 19)).otherwise(F.col("_top.v"))
-        result.append(summary.select(
-            *keys, F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-            *[F.lit(None).cast("double").alias(c) for c in
-              ("mean", "std", "min", "q25", "q50", "q75", "max")],
-            F.col("unique").cast("long"), top.alias("top"), (-F.col("_top.n")).cast("long").alias("freq")))
+    for parts, text in ((times, F.when(F.col("top").isNotNull(), utc_text(F.timestamp_micros("top")))), (texts, F.col("top"))):
+        if parts:
+            result.append(named(_frequencies(_union_all(parts))).select(
+                *keys, "count", *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")],
+                "unique", text.alias("top"), "freq"))
     return _union_all(result)
 
 
